@@ -33,7 +33,7 @@ def parse_id(c) -> Column:
 def parse_date(c) -> Column:
     """A real calendar date written YYYY-MM-DD; else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_time(c) -> Column:

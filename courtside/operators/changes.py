@@ -62,3 +62,12 @@ def with_replaced(base: DataFrame, key: str, changed: DataFrame, cols: list[str]
     for x in cols:
         out = out.withColumn(x, F.when(F.col("_hit"), F.col(f"_new_{x}")).otherwise(F.col(x)))
     return out.drop("_hit", *[f"_new_{x}" for x in cols]).select(*base.columns)
+
+
+def next_ids(existing: DataFrame, requests: DataFrame, key: str = "request_id") -> Column:
+    """New ids above every existing one: max(existing id) + (request id - smallest
+    request id + 1).  Both are scalar aggregates, so numbering needs no global
+    sort, stays the same when a batch is re-run, and never collides."""
+    base = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    first = requests.agg(F.min(key)).scalar()
+    return base + F.col(key) - first + 1

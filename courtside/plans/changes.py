@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import reservations
+from courtside.operators import billing, reservations
 from courtside.sources.tables import Tables
 
 
@@ -32,3 +32,23 @@ def expire_pending(spark: SparkSession, location: str) -> DataFrame:
 
 def complete_elapsed(spark: SparkSession, location: str) -> DataFrame:
     return reservations.complete_elapsed(Tables.read(spark, location)).outcomes
+
+
+def setup_billings(spark: SparkSession, location: str) -> DataFrame:
+    return billing.setup_billings(Tables.read(spark, location)).outcomes
+
+
+def set_billing_status(spark: SparkSession, location: str) -> DataFrame:
+    return billing.set_billing_status(Tables.read(spark, location)).outcomes
+
+
+def delete_billings(spark: SparkSession, location: str) -> DataFrame:
+    return billing.delete_billings(Tables.read(spark, location)).outcomes
+
+
+def fifo_allocation(spark: SparkSession, location: str) -> DataFrame:
+    return billing.fifo_allocation(Tables.read(spark, location))
+
+
+def post_payments(spark: SparkSession, location: str) -> DataFrame:
+    return billing.post_payments(Tables.read(spark, location)).outcomes

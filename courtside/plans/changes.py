@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import billing, reservations
+from courtside.operators import accounts, billing, reservations
 from courtside.sources.tables import Tables
 
 
@@ -52,3 +52,31 @@ def fifo_allocation(spark: SparkSession, location: str) -> DataFrame:
 
 def post_payments(spark: SparkSession, location: str) -> DataFrame:
     return billing.post_payments(Tables.read(spark, location)).outcomes
+
+
+def import_users(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.import_users(Tables.read(spark, location)).outcomes
+
+
+def update_users(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.update_users(Tables.read(spark, location)).outcomes
+
+
+def review_users(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.review_users(Tables.read(spark, location)).outcomes
+
+
+def delete_users(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.delete_users(Tables.read(spark, location)).outcomes
+
+
+def import_courts(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.import_courts(Tables.read(spark, location)).outcomes
+
+
+def update_courts(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.update_courts(Tables.read(spark, location)).outcomes
+
+
+def set_court_status(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.set_court_status(Tables.read(spark, location)).outcomes

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import accounts, billing, reservations
+from courtside.operators import accounts, admission, billing, reservations
 from courtside.sources.tables import Tables
 
 
@@ -80,3 +80,7 @@ def update_courts(spark: SparkSession, location: str) -> DataFrame:
 
 def set_court_status(spark: SparkSession, location: str) -> DataFrame:
     return accounts.set_court_status(Tables.read(spark, location)).outcomes
+
+
+def admit_bookings(spark: SparkSession, location: str) -> DataFrame:
+    return admission.admit_bookings(Tables.read(spark, location)).outcomes

@@ -1,0 +1,15 @@
+"""Streaming jobs, run over the files available now."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from courtside.streaming import quota, revenue
+
+
+def stream_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.stream_revenue(spark, location)
+
+
+def stream_quota_breaches(spark: SparkSession, location: str) -> DataFrame:
+    return quota.stream_quota_breaches(spark, location)

@@ -7,7 +7,8 @@ equal substrings get equal symbols inside, whatever stands around them.  For
 each symbol the words that decided it are known (its context).
 
 A window of ``window`` words is filed under a symbol of the highest round that has
-one whose context it holds (of several, the one least by a hash of its name).  Equal windows are filed under equal symbols, so only symbols seen in
+one whose context it holds (of several, the one least by a hash of its name), together with the words beside
+it that half of the window's rest covers.  Equal windows are filed under equal symbols, so only symbols seen in
 several documents matter.  Neighbouring windows under one symbol travel as one
 region: equal regions settle all their windows at once, and only where regions
 differ, at the edges of a repeat, are single windows compared.
@@ -28,7 +29,7 @@ FILED = "array<struct<symbol: bigint, region: bigint, start: bigint, end: bigint
 WINDOWS = "array<struct<name: bigint, start: bigint>>"
 KEPT = "struct<n_words: bigint, n_removed: bigint, text: string>"
 #: More rounds make longer symbols; a window must hold one with its context.
-ROUNDS = 6
+ROUNDS = 4
 #: Last place of documents without an id.
 NO_ID = (1 << 63) - 1
 
@@ -106,33 +107,36 @@ def least(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray
 
 
 def filed(texts: pa.Array, window: int) -> pa.Array:
+    """The windows of each text in runs under one symbol, with the hash of all words that a run's windows hold."""
     words = split(texts)
     hashes = words.hashes()
     starts = window_starts(words, window)
     text = words.text_of_word()[starts]
-    symbol, holder = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
+    low, high = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
     open_ = np.arange(len(starts))
-    offset, n = 0, len(hashes) + len(words.first)
+    n = len(hashes) + len(words.first)
     for level in reversed(rounds(hashes, words)) if len(starts) else ():
         usable = np.flatnonzero(~level.wall & (level.high - level.low <= window))
-        name = level.name[usable]
         begun = np.cumsum(np.bincount(level.low[usable] + 1, minlength=n + 2))  # contexts that start before a place
         ended = np.cumsum(np.bincount(level.high[usable], minlength=n + 2))  # contexts that end up to a place
         at = starts[open_] + text[open_] + 1
         first, last = begun[at], ended[at + window] - 1
         fits = first <= last
         done = open_[fits]
-        k = least(mix(name), first[fits], last[fits])
-        symbol[done], holder[done] = name[k], offset + usable[k]
+        symbol = usable[least(mix(level.name[usable]), first[fits], last[fits])]
+        low[done], high[done] = level.low[symbol] - text[done] - 1, level.high[symbol] - text[done] - 1
         open_ = open_[~fits]
-        offset += len(level.name)
+    half = (window - (high - low)) // 2  # a window holds as many more words on one side of the symbol at least
+    before = low - starts >= half
+    low, high = np.where(before, low - half, low), np.where(before, high, high + half)
     new = np.ones(len(starts), bool)
-    new[1:] = (holder[1:] != holder[:-1]) | (starts[1:] != starts[:-1] + 1)
+    new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts))[: len(first)] - 1
-    region = span_hash(running_hash(hashes), starts[first], starts[last] + window)
+    sums = running_hash(hashes)
+    symbol, region = span_hash(sums, low[first], high[first]), span_hash(sums, starts[first], starts[last] + window)
     base = words.first[text[first]]
-    return lists(_structs(symbol=symbol[first].view(np.int64), region=region.view(np.int64), start=starts[first] - base,
+    return lists(_structs(symbol=symbol.view(np.int64), region=region.view(np.int64), start=starts[first] - base,
                           end=starts[last] + 1 - base), text[first], len(texts))
 
 

@@ -3,8 +3,9 @@
 A document is the set of its word shingles, sketched by minwise tokens.  Each of
 several independent trees files documents under one token; a node with more than
 ``NODE`` documents branches on two further tokens, chosen by the node's own
-name, so similar documents keep meeting while others part.  Small nodes are
-compared exhaustively by their sketches, in blocks if a node stays large.  That
+name, so similar documents keep meeting while others part.  A node that keeps
+most of its parent's documents holds similar ones and branches no further.  Final
+nodes are compared exhaustively by their sketches, large ones in blocks.  That
 leaves families of documents among which every link lies; inside each family
 links are confirmed on the full shingle sets, and only enough of them to connect
 what belongs together are passed on.
@@ -28,7 +29,8 @@ from courtside.llm.words import lists, mix, sliced, split
 
 SKETCH = 128  # minwise hashes of which a byte each is kept
 BRANCH_TOKENS = 16
-NODE = 256  # documents compared exhaustively at once
+NODE = 256  # documents up to which a node is compared at once
+BLOCK = 1024  # documents of a larger node in one block
 DEPTH = 3
 FAMILY_SHINGLES = 1 << 20
 #: Last place of documents without an id.
@@ -183,18 +185,22 @@ def _agreement(similarity: float, miss: float = 1e-7) -> int:
 
 def candidate_links(sets: DataFrame, trees: int, least: int) -> DataFrame:
     """Links that connect all documents whose sketches are close, from every tree."""
-    level = sets.select("node", F.posexplode(F.slice("tokens", 1, trees))).select("node", F.xxhash64("pos", "col").alias("place"))
+    level = sets.select("node", F.posexplode(F.slice("tokens", 1, trees))).select(
+        "node", F.xxhash64("pos", "col").alias("place"), F.lit(None).cast("bigint").alias("above"))
     leaves = None
     for depth in range(DEPTH + 1):
         level = saved(level.join(level.groupBy("place").agg(F.count("*").alias("n")).filter("n > 1"), "place"))
-        done = level if depth == DEPTH else level.filter(F.col("n") <= NODE)
-        done = done.select("node", "place", F.ceil(F.col("n") / NODE).alias("n_blocks"))
+        final = F.lit(depth == DEPTH) | (F.col("n") <= NODE) | F.coalesce(2 * F.col("n") > F.col("above"), F.lit(False))
+        done = level.filter(final).select("node", "place", F.ceil(F.col("n") / BLOCK).alias("n_blocks"))
         leaves = done if leaves is None else leaves.unionByName(done)
-        large = level.filter(F.col("n") > NODE)
+        if depth == DEPTH:
+            break
+        large = level.filter(~final)
         one = F.pmod(F.xxhash64("place", F.lit(1)), F.lit(BRANCH_TOKENS))
         two = F.pmod(one + 1 + F.pmod(F.xxhash64("place", F.lit(2)), F.lit(BRANCH_TOKENS - 1)), F.lit(BRANCH_TOKENS))
-        level = large.join(sets.select("node", "tokens"), "node").select("node", "place", "tokens", F.explode(F.array(one, two)).alias("choice")).select(
-            "node", F.xxhash64("place", "choice", F.get("tokens", (F.col("choice") + trees).cast("int"))).alias("place"))
+        level = large.join(sets.select("node", "tokens"), "node").select(
+            "node", "place", "tokens", F.col("n").alias("above"), F.explode(F.array(one, two)).alias("choice")).select(
+            "node", F.xxhash64("place", "choice", F.get("tokens", (F.col("choice") + trees).cast("int"))).alias("place"), "above")
     meetings = _in_blocks(leaves, "place", "n_blocks").join(sets.select("node", "sketch"), "node")
     return meetings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(lambda b: meet(b, least), "a bigint, b bigint")
 
@@ -225,9 +231,10 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     family = components(candidate_links(sets, trees, _agreement(similarity)))
     members = saved(family.join(sets.select("node", "n_shingles", "first"), "node"))
-    sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / (2 * NODE)), F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES)).alias("n_blocks"))
+    sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / (BLOCK // 2)), F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES)).alias("n_blocks"))
     chosen = members.select("node", "first.id", "first.version")
-    own = (texts.withColumn("version", F.xxhash64("text")).join(chosen, ["id", "version"]).dropDuplicates(["node"])
+    # a merge join at every size: the share of documents in families, and so this side, grows with the corpus
+    own = (texts.withColumn("version", F.xxhash64("text")).join(chosen.hint("merge"), ["id", "version"]).dropDuplicates(["node"])
            .select("node", full("text").alias("shingles")))
     meetings = _in_blocks(members.join(sizes, "component"), "component", "n_blocks").join(own, "node")
     links = meetings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(lambda b: confirm(b, percent), "a bigint, b bigint")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.decontamination import benchmark_matches, contaminated
+from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import NO_ID, near_duplicates
+from courtside.llm.quality_classifier import quality_score, train
 from courtside.llm.repeats import without_repeats
+from courtside.llm.sharding import shuffled_shards
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +36,30 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = near_duplicates(table(spark, sf_dir, "documents").select("doc_id", "text"), words=3, percent=85)
     doc_id, component = F.nullif("id", F.lit(NO_ID)), F.nullif("component_id", F.lit(NO_ID))
     return found.select(doc_id.alias("doc_id"), "n_shingles", component.alias("component_id"), doc_id.eqNullSafe(component).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from three quarters of the labels."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    weights = train(documents, table(spark, sf_dir, "labels").filter(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), quality_score(documents, weights).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn."""
+    mixture = mix_sources(table(spark, sf_dir, "documents").select("doc_id", "text", "source"), (5, 2, 1))
+    taken = mixture.pieces.groupBy("source", "begin").agg(F.sum("n_words").alias("taken"))
+    worded = mixture.sized.filter("size > 0").join(taken, ["source", "begin"], "left")
+    return worded.unionByName(mixture.sized.filter("size = 0").withColumn("taken", F.lit(0).cast("bigint"))).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def shuffled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of each document in a uniform shuffle over 16 shards with equally many documents."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shuffled_shards(rows, shards=16).select(
+        "row.*", F.lit("rows").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

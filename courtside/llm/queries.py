@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from courtside.llm.decontamination import benchmark_matches, contaminated
 from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import NO_ID, near_duplicates
+from courtside.llm.private_data import KINDS, private_spans
 from courtside.llm.quality_classifier import quality_score, train
+from courtside.llm.quality_rules import quality_verdicts
 from courtside.llm.repeats import without_repeats
 from courtside.llm.sharding import shuffled_shards
 
@@ -63,3 +65,22 @@ def shuffled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
     return shuffled_shards(rows, shards=16).select(
         "row.*", F.lit("rows").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text measures of each document and whether fixed and risk-controlled rules keep it."""
+    rows = quality_verdicts(table(spark, sf_dir, "documents").select("doc_id", "text", "lang"), table(spark, sf_dir, "labels"))
+    m = F.col("measures")
+    failed = (m.n_words < 50) | (100 * m.n_repeat_words > 50 * m.n_words)
+    return rows.select("row.doc_id", m.n_words.alias("n_words"), m.word_chars.alias("word_chars"), m.n_symbols.alias("n_symbols"),
+                       m.n_dup_lines.alias("n_dup_lines"), m.n_repeat_words.alias("n_repeat_words"), failed.alias("base_failed"),
+                       (~failed & F.col("passes")).alias("kept"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document has e-mail addresses, IP addresses, card numbers and phone numbers."""
+    found = private_spans(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("row.doc_id", *[of_kind(kind) for kind in KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

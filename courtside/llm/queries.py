@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.decontamination import benchmark_matches, contaminated
+from courtside.llm.line_templates import without_recurring_lines
 from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import NO_ID, near_duplicates
 from courtside.llm.private_data import KINDS, private_spans
@@ -84,3 +85,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of_kind = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("row.doc_id", *[of_kind(kind) for kind in KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def recurring_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps once boilerplate lines are dropped."""
+    kept = without_recurring_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

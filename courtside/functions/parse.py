@@ -1,7 +1,8 @@
 """Parsing of request bodies, whose ids, dates, times and amounts arrive as text.
 
 Every parser returns null for text that breaks its rule, so a job can test the
-result for null to decide whether a field is well formed.
+result for null to decide whether a field is well formed.  Patterns end in ``\\z``:
+``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -9,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ID_PATTERN = r"^[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+ID_PATTERN = r"^[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 # Exact decimal used to judge amounts before they become money.
 WIDE_DECIMAL = "decimal(30,10)"

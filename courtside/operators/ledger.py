@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.money import zero_if_null
-from courtside.functions.periods import slot_timestamp
+from courtside.functions.periods import slot_timestamp, wall_clock
 from courtside.operators.common import linked_payments, running_total
 from courtside.settings import DEFAULT_AS_OF
 from courtside.sources.tables import Tables, unique_table
@@ -60,7 +60,7 @@ def reservation_tabs(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame
         F.sum("balance").cast("decimal(20,2)").alias("balance"))
     tab = (
         F.when(F.col("status") == "cancelled", "cancelled")
-        .when(slot_timestamp("reservation_date", "end_time") > F.lit(as_of), "upcoming")
+        .when(slot_timestamp("reservation_date", "end_time") > wall_clock(as_of), "upcoming")
         .otherwise("past")
     )
     return r.withColumnRenamed("id", "reservation_id").join(bal, "reservation_id", "left").select(

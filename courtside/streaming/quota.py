@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.traffic import QUOTA_RULES, QuotaRule, normalized_path
-from courtside.streaming.common import checkpoint_root, new_run_folder, stream_table
+from courtside.streaming.common import run_folder, stream_table
 
 
 def rule_counts(log: DataFrame, rule: QuotaRule, lateness: str = "10 minutes") -> DataFrame:
@@ -44,7 +44,7 @@ def stream_quota_breaches(spark: SparkSession, location: str, checkpoint: str |
     Each micro-batch writes the windows whose counts changed; the breach list
     is the latest count per window above the limit.
     """
-    root = new_run_folder(checkpoint_root(spark, checkpoint), "stream_quota")
+    root = run_folder(spark, checkpoint, "stream_quota")
     for rule in QUOTA_RULES:
         out = os.path.join(root, "out", rule.name)
         q = (

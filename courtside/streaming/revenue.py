@@ -1,48 +1,60 @@
-"""Monthly revenue by payment method, kept current as payment rows arrive."""
+"""Monthly revenue by payment method, kept current as payment rows arrive.
+
+Every batch of payments is written to shared storage by payment month, and the
+months it touches are added up again over all their distinct payments.  So a
+payment counts however late it is entered, a repeated row counts once, and no
+state grows with the payments.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.text import fold
-from courtside.streaming.common import checkpoint_root, new_run_folder, stream_table
-
-
-def revenue_stream(payments: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
-    """Streaming aggregate of payments per (month, method group).
-
-    Copies of a payment row are dropped within ``dedup_delay`` of its entry
-    time.  Late entries still count in the month of their payment date: the
-    result has one row per month and method group, a small state kept in full
-    (complete output mode).  Methods are grouped ignoring case, Latin accents
-    and trailing spaces; the label is the group's smallest raw text.
-    """
-    p = (
-        payments.withColumn("_entered", F.col("created_at").cast("timestamp"))
-        .withWatermark("_entered", dedup_delay)
-        .dropDuplicatesWithinWatermark(["id"])
-    )
+from courtside.streaming.common import run_folder, stream_table
+
+
+def month_totals(payments: DataFrame) -> DataFrame:
+    """Totals per month and method group over distinct payments.  Methods are grouped ignoring case,
+    accents and trailing spaces; the label is the group's smallest raw text."""
     key = fold(F.regexp_replace("payment_method", " +$", ""))
-    return p.groupBy(F.date_format("payment_date", "yyyy-MM").alias("month"), key.alias("_method")).agg(
+    return payments.dropDuplicates(["month", "id"]).groupBy("month", key.alias("_method")).agg(
         F.min("payment_method").alias("payment_method"),
         F.sum("amount_paid").cast("decimal(20,2)").alias("total"),
         F.count("*").alias("transactions"),
-    )
+    ).drop("_method")
+
+
+def _writer(folder: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("id", "payment_method", "amount_paid", F.date_format("payment_date", "yyyy-MM").alias("month"))
+        rows.write.mode("append").partitionBy("month").parquet(f"{folder}/payments")
+        touched = [r.month for r in rows.select("month").distinct().collect()]  # a few months
+        stored = spark.read.schema(rows.schema).parquet(f"{folder}/payments").filter(F.col("month").isin(touched))
+        month_totals(stored).withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{folder}/totals")
+    return write
+
+
+def current_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals as of the last finished batch; can be read while the stream runs."""
+    totals = spark.read.parquet(f"{folder}/totals").distinct()  # a batch that was run again repeats its rows
+    newest = F.max("batch").over(Window.partitionBy("month"))
+    return totals.withColumn("_newest", newest).filter("batch = _newest").select("month", "payment_method", "total", "transactions")
 
 
-def stream_revenue(spark: SparkSession, location: str, checkpoint: str | None = None) -> DataFrame:
-    """Run the revenue stream over the payments available now and return the
-    queryable result table."""
-    run = new_run_folder(checkpoint_root(spark, checkpoint), "stream_revenue")
-    name = "stream_revenue_" + run.rsplit("-", 1)[-1]
-    q = (
-        revenue_stream(stream_table(spark, location, "payments"))
-        .writeStream.outputMode("complete").format("memory").queryName(name)
-        .option("checkpointLocation", run).trigger(availableNow=True).start()
+def stream_revenue(spark: SparkSession, location: str, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Take in the payments that have arrived since the last run under ``checkpoint`` and return the totals."""
+    folder = run_folder(spark, checkpoint, "stream_revenue")
+    query = (
+        stream_table(spark, location, "payments", max_files).writeStream.foreachBatch(_writer(folder))
+        .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     )
-    q.awaitTermination()
-    return spark.table(name).select("month", "payment_method", "total", "transactions")
+    query.awaitTermination()
+    return current_totals(spark, folder)
 
 
 STREAM_REVENUE_SQL = """

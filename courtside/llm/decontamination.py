@@ -39,7 +39,7 @@ def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
         later = np.zeros_like(rank)
         later[: max(0, len(rank) - seen)] = rank[seen:] + 1
         distinct, rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)
-        seen = len(codes) if len(distinct) == len(codes) else 2 * seen
+        seen = depth if len(distinct) == len(codes) else 2 * seen
     return np.argsort(rank, kind="stable")
 
 

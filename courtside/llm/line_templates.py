@@ -18,10 +18,6 @@ DEPTH = 3
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def words(line: Column) -> Column:
-    return F.filter(F.split(line, SPACE), lambda word: word != "")
-
-
 def agreement(a: Column, b: Column) -> Column:
     """The share of places at which two lines of equally many words have the same word."""
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
@@ -39,7 +35,8 @@ def without_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text:
     rows = documents.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.struct("*").alias("row"))
     line = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>")).otherwise(F.col("line"))
     lines = rows.filter("id is not null").select("id", "version", F.posexplode(F.split(F.col("row")[text], "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.array_join(words(line), " ")).filter("line != ''")
+    spaced = F.when(line.rlike(r"[\x09-\x0D]|^ |  | $"), F.trim(F.regexp_replace(line, SPACE, " "))).otherwise(line)
+    lines = lines.withColumn("line", spaced).filter("line != ''")
     first = F.substring_index("line", " ", DEPTH)
     lines = lines.withColumn("leaf", F.xxhash64(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))), first))
 

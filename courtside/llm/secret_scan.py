@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.scratch import saved
+
 LEAST_CHARS = 16
 #: Words that often stand before a secret.
 KEY_WORDS = "key|token|secret|password|passwd|pwd|credential|auth|bearer|api"
@@ -70,7 +72,7 @@ def find_secrets(documents: DataFrame, labelled: DataFrame, doc_id: str = "doc_i
     words have no findings; repeated rows repeat theirs.  There must be labelled
     findings among the candidates.
     """
-    found = described(candidates(documents, doc_id, text, source), known_words(documents, text))
+    found = saved(described(candidates(documents, doc_id, text, source), known_words(documents, text)))
     known = labelled.filter("label is not null").groupBy("word").agg(F.max("label").alias("label"))
     model = train(found.join(known, "word"))
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))

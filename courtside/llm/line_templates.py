@@ -40,14 +40,16 @@ def without_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text:
     first = F.substring_index("line", " ", DEPTH)
     lines = lines.withColumn("leaf", F.xxhash64(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))), first))
 
-    # Lines are cut and written once.  A leaf and a hash name a line, so that texts are not moved again to place the kinds.
-    lines = saved(lines.withColumn("name", F.xxhash64("line")))
-    shared = lines.groupBy("leaf").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("leaf")
-    counts = lines.join(shared, "leaf", "left_semi").groupBy("leaf", "name", "line").agg(F.count("*").alias("n"))
+    # A template lies in one leaf, so only leaves that enough documents share can hold a recurring one.  They are few:
+    # written first, their size is known, and Spark need not move all lines to pick theirs.
+    lines = saved(lines)
+    shared = saved(lines.select("leaf", "id").distinct().groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= least_documents).select("leaf"))
+    lines = saved(lines.join(shared, "leaf", "left_semi"))
+    counts = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"))
     templates = counts.groupBy("leaf").agg(F.max(F.struct("n", "line")).alias("top")).select("leaf", F.col("top.line").alias("template"))
     follows = (F.col("line") == F.col("template")) | (agreement(F.split("line", " "), F.split("template", " ")) >= alike)
-    kinds = counts.join(templates, "leaf").select("leaf", "name", F.when(follows, F.xxhash64("leaf", "template")).otherwise(F.xxhash64("leaf", "line")).alias("kind"))
-    lines = saved(lines.select("id", "version", "at", "leaf", "name").join(kinds, ["leaf", "name"]).select("id", "version", "at", "kind"))
+    kinds = counts.join(templates, "leaf").select("leaf", "line", F.when(follows, F.xxhash64("leaf", "template")).otherwise(F.xxhash64("leaf", "line")).alias("kind"))
+    lines = saved(lines.join(kinds, ["leaf", "line"]).select("id", "version", "at", "kind"))
     recurring = lines.select("kind", "id").distinct().groupBy("kind").agg(F.count("*").alias("n")).filter(F.col("n") >= least_documents)
     gone = lines.join(recurring, "kind").groupBy("id", "version").agg(F.collect_set("at").alias("gone"))
 

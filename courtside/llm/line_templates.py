@@ -50,7 +50,7 @@ def without_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text:
     follows = (F.col("line") == F.col("template")) | (agreement(F.split("line", " "), F.split("template", " ")) >= alike)
     kinds = counts.join(templates, "leaf").select("leaf", "line", F.when(follows, F.xxhash64("leaf", "template")).otherwise(F.xxhash64("leaf", "line")).alias("kind"))
     lines = saved(lines.join(kinds, ["leaf", "line"]).select("id", "version", "at", "kind"))
-    recurring = lines.select("kind", "id").distinct().groupBy("kind").agg(F.count("*").alias("n")).filter(F.col("n") >= least_documents)
+    recurring = saved(lines.select("kind", "id").distinct().groupBy("kind").agg(F.count("*").alias("n")).filter(F.col("n") >= least_documents))
     gone = lines.join(recurring, "kind").groupBy("id", "version").agg(F.collect_set("at").alias("gone"))
 
     of = F.split(F.coalesce(F.col("row")[text], F.lit("")), "\n")

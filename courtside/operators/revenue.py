@@ -17,6 +17,7 @@ from courtside.functions.money import zero_if_null
 from courtside.functions.periods import payments_since
 from courtside.functions.text import collated
 from courtside.settings import DEFAULT_AS_OF
+from courtside.sources.shared import saved
 from courtside.sources.tables import Tables, unique_table
 
 
@@ -30,7 +31,8 @@ def counted_payments(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, period: str
     join to bills, and every revenue section reads this same exchange.
     """
     p = t.payments.filter(F.col("payment_date") >= payments_since(as_of, period))
-    return unique_table(t.replace(payments=p), "payments", _REPORT_COLUMNS, cluster_by="billing_id")
+    p = unique_table(t.replace(payments=p), "payments", _REPORT_COLUMNS, cluster_by="billing_id")
+    return p.withColumn("rows", F.lit(1).cast("bigint"))
 
 
 def _by_month(p: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def _by_month(p: DataFrame) -> DataFrame:
         .agg(
             F.min("payment_date").alias("_first"),
             F.sum("amount_paid").alias("total"),
-            F.count("*").alias("transaction_count"),
+            F.sum("rows").alias("transaction_count"),
         )
         .select(
             "month",
@@ -74,7 +76,7 @@ def _by_method(p: DataFrame) -> DataFrame:
         .agg(
             F.min("payment_method").alias("payment_method"),
             F.sum("amount_paid").cast("decimal(20,2)").alias("total"),
-            F.count("*").alias("count"),
+            F.sum("rows").alias("count"),
         )
         .drop("_method")
     )
@@ -83,7 +85,7 @@ def _by_method(p: DataFrame) -> DataFrame:
 def _total(p: DataFrame) -> DataFrame:
     return p.agg(
         zero_if_null(F.sum("amount_paid")).alias("total"),
-        F.count("*").alias("transactions"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("transactions"),
     )
 
 
@@ -115,10 +117,13 @@ def revenue_total(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, period: str | N
 def revenue_report(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, period: str | None = None) -> DataFrame:
     """All revenue sections as one long table (section, item, label, total, transactions).
 
-    The four sections read one filtered, de-duplicated payments DataFrame; their
-    plans share its scan and exchange.
+    Payments are read once, added up per bill, month and method, and written;
+    every section adds up those sums.
     """
-    p = counted_payments(t, as_of, period)
+    p = saved(
+        counted_payments(t, as_of, period).groupBy("billing_id", F.trunc("payment_date", "month").alias("_month"), "payment_method")
+        .agg(F.min("payment_date").alias("payment_date"), F.sum("amount_paid").alias("amount_paid"), F.sum("rows").alias("rows"))
+    )
     month = _by_month(p).select(
         F.lit("month").alias("section"), F.col("month").alias("item"), "label", "total",
         F.col("transaction_count").alias("transactions"),

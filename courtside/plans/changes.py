@@ -1,86 +1,51 @@
-"""Bulk-change jobs.  Each returns the per-request outcomes; the changed tables
-are in the operator's ``Change.tables`` and are written with
-``courtside.sources.sinks.publish``."""
+"""Bulk-change jobs: apply the requests stored with the tables, publish every
+changed table and the outcomes as one version, and return the outcomes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import accounts, admission, billing, reservations
+from courtside.operators.changes import Change
+from courtside.plans.published import published
 from courtside.sources.tables import Tables
 
 
-def approve_reservations(spark: SparkSession, location: str) -> DataFrame:
-    return reservations.approve_reservations(Tables.read(spark, location)).outcomes
-
-
-def reject_reservations(spark: SparkSession, location: str) -> DataFrame:
-    return reservations.reject_reservations(Tables.read(spark, location)).outcomes
-
-
-def cancel_reservations(spark: SparkSession, location: str) -> DataFrame:
-    return reservations.cancel_reservations(Tables.read(spark, location)).outcomes
+def job(change: Callable[[Tables], Change]) -> Callable[..., DataFrame]:
+    """A job that runs ``change`` on the tables in a folder and publishes under ``output``."""
+    def run(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+        t = Tables.read(spark, location)
+        done = change(t)
+        return published(done.tables | {"outcomes": done.outcomes}, "outcomes", t, output)
+
+    run.__name__, run.__doc__ = change.__name__, change.__doc__
+    return run
+
+
+approve_reservations = job(reservations.approve_reservations)
+reject_reservations = job(reservations.reject_reservations)
+cancel_reservations = job(reservations.cancel_reservations)
+expire_pending = job(reservations.expire_pending)
+complete_elapsed = job(reservations.complete_elapsed)
+setup_billings = job(billing.setup_billings)
+set_billing_status = job(billing.set_billing_status)
+delete_billings = job(billing.delete_billings)
+post_payments = job(billing.post_payments)
+import_users = job(accounts.import_users)
+update_users = job(accounts.update_users)
+review_users = job(accounts.review_users)
+delete_users = job(accounts.delete_users)
+import_courts = job(accounts.import_courts)
+update_courts = job(accounts.update_courts)
+set_court_status = job(accounts.set_court_status)
+admit_bookings = job(admission.admit_bookings)
 
 
 def refunds_due(spark: SparkSession, location: str) -> DataFrame:
     return reservations.refunds_due(Tables.read(spark, location))
 
 
-def expire_pending(spark: SparkSession, location: str) -> DataFrame:
-    return reservations.expire_pending(Tables.read(spark, location)).outcomes
-
-
-def complete_elapsed(spark: SparkSession, location: str) -> DataFrame:
-    return reservations.complete_elapsed(Tables.read(spark, location)).outcomes
-
-
-def setup_billings(spark: SparkSession, location: str) -> DataFrame:
-    return billing.setup_billings(Tables.read(spark, location)).outcomes
-
-
-def set_billing_status(spark: SparkSession, location: str) -> DataFrame:
-    return billing.set_billing_status(Tables.read(spark, location)).outcomes
-
-
-def delete_billings(spark: SparkSession, location: str) -> DataFrame:
-    return billing.delete_billings(Tables.read(spark, location)).outcomes
-
-
 def fifo_allocation(spark: SparkSession, location: str) -> DataFrame:
     return billing.fifo_allocation(Tables.read(spark, location))
-
-
-def post_payments(spark: SparkSession, location: str) -> DataFrame:
-    return billing.post_payments(Tables.read(spark, location)).outcomes
-
-
-def import_users(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.import_users(Tables.read(spark, location)).outcomes
-
-
-def update_users(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.update_users(Tables.read(spark, location)).outcomes
-
-
-def review_users(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.review_users(Tables.read(spark, location)).outcomes
-
-
-def delete_users(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.delete_users(Tables.read(spark, location)).outcomes
-
-
-def import_courts(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.import_courts(Tables.read(spark, location)).outcomes
-
-
-def update_courts(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.update_courts(Tables.read(spark, location)).outcomes
-
-
-def set_court_status(spark: SparkSession, location: str) -> DataFrame:
-    return accounts.set_court_status(Tables.read(spark, location)).outcomes
-
-
-def admit_bookings(spark: SparkSession, location: str) -> DataFrame:
-    return admission.admit_bookings(Tables.read(spark, location)).outcomes

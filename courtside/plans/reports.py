@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import dashboards, ledger, players, revenue, utilization
+from courtside.plans.published import published
 from courtside.sources.tables import Tables
 
 
@@ -24,8 +25,10 @@ def revenue_total(spark: SparkSession, location: str) -> DataFrame:
     return revenue.revenue_total(Tables.read(spark, location))
 
 
-def revenue_report(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.revenue_report(Tables.read(spark, location))
+def revenue_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Publish the revenue report and return it."""
+    t = Tables.read(spark, location)
+    return published({"revenue_report": revenue.revenue_report(t)}, "revenue_report", t, output)
 
 
 def court_utilization(spark: SparkSession, location: str) -> DataFrame:

@@ -2,37 +2,50 @@
 
 A bulk change touches several tables; readers must never see some of them
 changed and others not.  ``publish`` writes every table under a new version
-folder and only then writes the version's ``_COMMITTED`` marker; ``latest``
-returns the newest committed version.  Writers never remove earlier versions.
+folder and only then the version's manifest, which names the folder of every
+table: changed ones lie in the version, all others stay where they were.
+``latest`` finds the newest version with a manifest and ``read_version`` reads
+it as a full set of tables.  Earlier versions are never removed.
 """
 
 from __future__ import annotations
 
-import os
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-MARKER = "_COMMITTED"
+from courtside.sources.schemas import SCHEMAS
+from courtside.sources.tables import Tables
 
+_MANIFEST = "version string, name string, folder string"
 
-def publish(tables: dict[str, DataFrame], location: str, partition_by: dict[str, str] | None = None) -> str:
-    version = os.path.join(location, f"v{time.time_ns()}")
+
+def publish(tables: dict[str, DataFrame], location: str, on: Tables | None = None) -> str:
+    """Write ``tables`` as a new version under ``location``; ``on`` are the tables that they were made from."""
+    version = f"{location.rstrip('/')}/v{time.time_ns():020d}"
     for name, df in tables.items():
-        w = df.write.mode("errorifexists")
-        col = (partition_by or {}).get(name)
-        if col:
-            w = w.partitionBy(col)
-        w.parquet(os.path.join(version, f"{name}.parquet"))
+        df.write.parquet(f"{version}/{name}.parquet")
+    folders = {name: on.folder(name) for name in SCHEMAS if on.folder(name)} if on else {}
+    folders |= dict.fromkeys(tables, version)
     spark = next(iter(tables.values())).sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(
-        os.path.join(version, MARKER))
+    rows = [(version, name, folder) for name, folder in folders.items()]
+    spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.json(f"{version}/manifest")
     return version
 
 
 def latest(spark: SparkSession, location: str) -> str | None:
-    """Newest committed version folder under ``location`` (local or mounted paths)."""
-    if not os.path.isdir(location):
+    """The newest published version under ``location``, on any storage that Spark reads."""
+    try:
+        found = spark.read.schema(_MANIFEST).json(f"{location.rstrip('/')}/v*/manifest")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    done = sorted(d for d in os.listdir(location) if os.path.isdir(os.path.join(location, d, MARKER)))
-    return os.path.join(location, done[-1]) if done else None
+    return found.agg(F.max("version")).first()[0]
+
+
+def read_version(spark: SparkSession, version: str) -> Tables:
+    rows = spark.read.schema(_MANIFEST).json(f"{version}/manifest").collect()  # one row a table
+    return Tables(spark, folders={r.name: r.folder for r in rows})

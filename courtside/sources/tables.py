@@ -27,8 +27,9 @@ class Tables:
     """The booking tables and request logs, as DataFrames."""
 
     def __init__(self, spark: SparkSession | None = None, location: str | None = None,
-                 fmt: str = "parquet", **frames: DataFrame):
+                 fmt: str = "parquet", folders: dict[str, str] | None = None, **frames: DataFrame):
         self._spark = spark
+        self._folders = folders or {}
         self._location = location
         self._fmt = fmt
         self._frames = dict(frames)
@@ -37,6 +38,10 @@ class Tables:
     def read(cls, spark: SparkSession, location: str, fmt: str = "parquet") -> "Tables":
         return cls(spark, location, fmt)
 
+    def folder(self, name: str) -> str | None:
+        """Where a table is stored; tables given as DataFrames only have none."""
+        return self._folders.get(name, self._location)
+
     @property
     def spark(self) -> SparkSession:
         if self._spark is None:
@@ -48,14 +53,14 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            if self._location is None:
+            if self.folder(name) is None:
                 raise AttributeError(f"table {name} was not given")
-            self._frames[name] = read_table(self._spark, self._location, name, self._fmt)
+            self._frames[name] = read_table(self._spark, self.folder(name), name, self._fmt)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped, e.g. the output of a bulk change."""
-        out = Tables(self._spark, self._location, self._fmt, **self._frames)
+        out = Tables(self._spark, self._location, self._fmt, self._folders, **self._frames)
         out._frames.update(frames)
         return out
 

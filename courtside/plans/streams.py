@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.streaming import quota, revenue
+from courtside.streaming import payments, quota, revenue
 
 
 def stream_revenue(spark: SparkSession, location: str) -> DataFrame:
@@ -13,3 +13,7 @@ def stream_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_quota_breaches(spark: SparkSession, location: str) -> DataFrame:
     return quota.stream_quota_breaches(spark, location)
+
+
+def stream_payments(spark: SparkSession, location: str) -> DataFrame:
+    return payments.stream_payments(spark, location)

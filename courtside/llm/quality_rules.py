@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.scratch import saved
 from courtside.llm.words import mix, running_hash, sliced, span_hash, split
 
 SIGNALS = ("symbols", "repeats", "duplicate_lines", "capitals")
@@ -111,7 +112,7 @@ def risk_controlled_cutoffs(rows: DataFrame, stratum: str, good: Column, share:
     """(stratum, signal, cutoff) from labelled rows that have a column for each signal."""
     step = lambda name: F.ceil(F.col(name) * STEPS).cast("int")
     counts = rows.filter(good).select(stratum, F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), step(s).alias("step")) for s in SIGNALS])).alias("s"))
-    counts = counts.groupBy(F.col(stratum).alias("stratum"), "s.signal", "s.step").agg(F.count("*").alias("n"))
+    counts = saved(counts.groupBy(F.col(stratum).alias("stratum"), "s.signal", "s.step").agg(F.count("*").alias("n")))
     n_tests = max(1, counts.select("stratum").distinct().count() * len(SIGNALS))
 
     def choose(table: pa.Table) -> pa.Table:

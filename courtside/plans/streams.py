@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.streaming import payments, quota, revenue
+from courtside.streaming import admission, payments, quota, revenue
 
 
 def stream_revenue(spark: SparkSession, location: str) -> DataFrame:
@@ -17,3 +17,7 @@ def stream_quota_breaches(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_payments(spark: SparkSession, location: str) -> DataFrame:
     return payments.stream_payments(spark, location)
+
+
+def stream_admission(spark: SparkSession, location: str) -> DataFrame:
+    return admission.stream_admission(spark, location)

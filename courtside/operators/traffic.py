@@ -57,18 +57,25 @@ def rule_hits(log: DataFrame, rules=QUOTA_RULES) -> DataFrame:
     )
 
 
-def quota_breaches(t: Tables, rules=QUOTA_RULES) -> DataFrame:
-    """Client, rule and window whose request count exceeds the rule's limit.
+def window_counts(log: DataFrame, rules=QUOTA_RULES) -> DataFrame:
+    """Requests per client, rule and window.
 
     Log ids are unique, so rows are counted without a distinct aggregate and
     partial counts are combined map-side; a hot client costs no more than a
     quiet one.
     """
-    hits = rule_hits(t.request_log, rules)
-    counts = hits.groupBy("client_ip", "rule", "window_start", "limit").agg(F.count("*").alias("requests"))
+    counts = rule_hits(log, rules).groupBy("client_ip", "rule", "window_start", "limit").agg(F.count("*").alias("requests"))
+    return counts.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+
+
+def over_limit(counts: DataFrame) -> DataFrame:
     return counts.filter(F.col("requests") > F.col("limit")).select(
-        "client_ip", "rule", F.col("window_start").cast("timestamp_ntz"), "requests",
-        (F.col("requests") - F.col("limit")).cast("bigint").alias("over"))
+        "client_ip", "rule", "window_start", "requests", (F.col("requests") - F.col("limit")).cast("bigint").alias("over"))
+
+
+def quota_breaches(t: Tables, rules=QUOTA_RULES) -> DataFrame:
+    """Client, rule and window whose request count exceeds the rule's limit."""
+    return over_limit(window_counts(t.request_log, rules))
 
 
 def request_heavy_hitters(t: Tables, threshold: float = 0.01) -> DataFrame:

@@ -1,60 +1,69 @@
-"""Quota breaches flagged continuously from the request log."""
+"""Quota breaches flagged continuously from the request log.
+
+Every batch stores its requests per client, rule and window.  Rows can arrive up
+to ``LATENESS`` after later ones; once that has passed for a window, its counts
+are added up and a breach is written, once.  A batch that is run again after a
+failure writes the same rows, and readers count them once.
+"""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators.traffic import QUOTA_RULES, QuotaRule, normalized_path
-from courtside.streaming.common import run_folder, stream_table
-
-
-def rule_counts(log: DataFrame, rule: QuotaRule, lateness: str = "10 minutes") -> DataFrame:
-    """Streaming request counts per client in the rule's clock-aligned windows.
-
-    Rows may arrive up to ``lateness`` after later-stamped rows; a window's state
-    is dropped once the watermark passes its end, so state stays bounded.
-    """
-    p = normalized_path()
-    hit = (p == rule.path) if rule.exact else ((p == rule.path) | p.startswith(rule.path + "/"))
-    return (
-        log.filter(hit)
-        .withColumn("_ts", F.col("ts").cast("timestamp"))
-        .withWatermark("_ts", lateness)
-        .groupBy("client_ip", F.window("_ts", f"{rule.window_seconds} seconds"))
-        .agg(F.count("*").alias("requests"))
-        .select("client_ip", F.lit(rule.name).alias("rule"),
-                F.col("window.start").cast("timestamp_ntz").alias("window_start"), "requests",
-                F.lit(rule.limit).alias("limit"))
-    )
+from courtside.operators.traffic import QUOTA_RULES, over_limit, window_counts
+from courtside.streaming.common import run_folder, stored_batches, stream_table
+
+LATENESS = dt.timedelta(minutes=10)
+_LONGEST = dt.timedelta(seconds=max(rule.window_seconds for rule in QUOTA_RULES))
+_WINDOW = "client_ip string, rule string, window_start timestamp_ntz"
+_STORED = {"counts": f"{_WINDOW}, limit int, requests bigint", "breaches": f"{_WINDOW}, requests bigint, over bigint"}
+
+
+def stored(spark: SparkSession, folder: str, name: str, before: int | None = None) -> DataFrame:
+    rows = stored_batches(spark, f"{folder}/{name}", _STORED[name], before)
+    return rows.dropDuplicates(["batch", "client_ip", "rule", "window_start"])
+
 
+def closed_until(spark: SparkSession, folder: str, before: int | None = None) -> dt.datetime:
+    """Windows that start up to this moment can no longer change."""
+    newest = stored_batches(spark, f"{folder}/counts", _STORED["counts"], before).agg(F.max("window_start")).first()[0]
+    return newest - LATENESS - _LONGEST if newest else dt.datetime(1970, 1, 1)
 
-def _writer(out: str):
+
+def breaches(counts: DataFrame, after: dt.datetime, until: dt.datetime | None = None) -> DataFrame:
+    """Breaches in the windows that start after one moment and up to another."""
+    moment = lambda m: F.lit(str(m)).cast("timestamp_ntz")
+    rows = counts.filter(F.col("window_start") > moment(after))
+    rows = rows.filter(F.col("window_start") <= moment(until)) if until else rows
+    return over_limit(rows.groupBy("client_ip", "rule", "window_start", "limit").agg(F.sum("requests").alias("requests")))
+
+
+def _writer(spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # one folder per batch id, overwritten on replay, so a restart never double counts
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        counts = window_counts(batch).withColumn("limit", F.col("limit").cast("int"))
+        counts.write.mode("append").parquet(f"{folder}/counts/batch={batch_id}")
+        after, until = closed_until(spark, folder, batch_id), closed_until(spark, folder, batch_id + 1)
+        closed = breaches(stored(spark, folder, "counts", batch_id + 1), after, until)
+        closed.write.mode("append").parquet(f"{folder}/breaches/batch={batch_id}")
     return write
 
 
-def stream_quota_breaches(spark: SparkSession, location: str, checkpoint: str | None = None) -> DataFrame:
-    """Run one windowed count per quota rule over the log available now.
-
-    Each micro-batch writes the windows whose counts changed; the breach list
-    is the latest count per window above the limit.
-    """
-    root = run_folder(spark, checkpoint, "stream_quota")
-    for rule in QUOTA_RULES:
-        out = os.path.join(root, "out", rule.name)
-        q = (
-            rule_counts(stream_table(spark, location, "request_log"), rule)
-            .writeStream.outputMode("update").foreachBatch(_writer(out))
-            .option("checkpointLocation", os.path.join(root, "progress", rule.name))
-            .trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
-    counts = spark.read.parquet(os.path.join(root, "out", "*", "batch=*"))
-    latest = counts.groupBy("client_ip", "rule", "window_start", "limit").agg(F.max("requests").alias("requests"))
-    return latest.filter(F.col("requests") > F.col("limit")).select(
-        "client_ip", "rule", "window_start", "requests", (F.col("requests") - F.col("limit")).cast("bigint").alias("over"))
+def current_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """The breaches written so far, and those of windows that are still open."""
+    still_open = breaches(stored(spark, folder, "counts"), closed_until(spark, folder))
+    return stored(spark, folder, "breaches").drop("batch").unionByName(still_open)
+
+
+def stream_quota_breaches(spark: SparkSession, location: str, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Take in the log rows that have arrived since the last run under ``checkpoint`` and return the breaches."""
+    folder = run_folder(spark, checkpoint, "stream_quota")
+    query = (
+        stream_table(spark, location, "request_log", max_files).writeStream.foreachBatch(_writer(spark, folder))
+        .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return current_breaches(spark, folder)

@@ -1,12 +1,12 @@
 """Rules on text signals with cutoffs that rarely reject a good document.
 
-Every signal is a share between 0 and 1 that is high in poor text.  For each
-stratum and signal, cutoffs are tried from the loosest to stricter ones on the
-labelled documents; a cutoff stands if an exact binomial test shows that it
-rejects at most its part of the allowed share of good documents, and the first
-that fails ends the search.  That order needs no correction for the number of
-cutoffs; the error level is divided among all strata and signals, and the
-allowed share among the signals, so the limit holds for all rules together.
+Every signal is a share between 0 and 1 that is high in poor text.  The cutoffs
+of all signals are tightened together, in one order that is fixed beforehand.
+In each stratum the labelled documents are tried from the loosest cutoffs to
+stricter ones; they stand if an exact binomial test shows that all rules
+together reject at most the allowed share of good documents, and the first that
+fail end the search.  That order needs no correction for the number of cutoffs
+or signals; only the error level is divided, among the strata.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from courtside.llm.scratch import saved
 from courtside.llm.words import mix, running_hash, sliced, span_hash, split
 
-SIGNALS = ("symbols", "repeats", "duplicate_lines", "capitals")
+#: The signals, each with a limit that ordinary prose stays below.  All cutoffs are 1 at the last
+#: step, at their limits halfway, and 0 at step 0.
+LIMITS = {"symbols": 0.05, "repeats": 0.8, "duplicate_lines": 0.5, "capitals": 0.5}
 STEPS = 200
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
 MEASURES = f"struct<{', '.join(f'{c}: bigint' for c in COUNTS)}>"
@@ -86,8 +88,14 @@ def measured(text: Column) -> Column:
 
 def signals(m: str) -> dict[str, Column]:
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(f"{m}.{part}"), F.col(f"{m}.{whole}")), F.lit(0.0))
-    return dict(zip(SIGNALS, (F.least(share("n_symbols", "word_chars"), F.lit(1.0)), share("n_repeat_words", "n_words"),
-                              share("n_dup_lines", "n_lines"), share("n_capitals", "n_letters"))))
+    return dict(zip(LIMITS, (F.least(share("n_symbols", "word_chars"), F.lit(1.0)), share("n_repeat_words", "n_words"),
+                             share("n_dup_lines", "n_lines"), share("n_capitals", "n_letters"))))
+
+
+def strictness(m: str) -> Column:
+    """The least step, from 0 to ``STEPS``, whose cutoffs spare a text; those of every lower step reject it."""
+    place = [F.when(value > LIMITS[s], 0.5 + 0.5 * (value - LIMITS[s]) / (1 - LIMITS[s])).otherwise(0.5 * value / LIMITS[s]) for s, value in signals(m).items()]
+    return F.ceil(F.greatest(*place) * STEPS).cast("int")
 
 
 def tail(rejected: int, n: int, share: float) -> float:
@@ -108,18 +116,16 @@ def cutoff(steps: np.ndarray, good: np.ndarray, share: float, error: float) -> f
     return found / STEPS
 
 
-def risk_controlled_cutoffs(rows: DataFrame, stratum: str, good: Column, share: float, error: float) -> DataFrame:
-    """(stratum, signal, cutoff) from labelled rows that have a column for each signal."""
-    step = lambda name: F.ceil(F.col(name) * STEPS).cast("int")
-    counts = rows.filter(good).select(stratum, F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), step(s).alias("step")) for s in SIGNALS])).alias("s"))
-    counts = saved(counts.groupBy(F.col(stratum).alias("stratum"), "s.signal", "s.step").agg(F.count("*").alias("n")))
-    n_tests = max(1, counts.select("stratum").distinct().count() * len(SIGNALS))
+def risk_controlled_cutoffs(rows: DataFrame, good: Column, share: float, error: float) -> DataFrame:
+    """(stratum, cutoff) from labelled rows that have a ``stratum`` and a ``step``."""
+    counts = saved(rows.filter(good).groupBy("stratum", "step").agg(F.count("*").alias("n")))
+    enough = math.log(error) / math.log1p(-share)  # with fewer good documents no cutoff can stand
+    n_tests = max(1, counts.groupBy("stratum").agg(F.sum("n").alias("n")).filter(F.col("n") >= enough).count())
 
     def choose(table: pa.Table) -> pa.Table:
-        chosen = cutoff(table["step"].to_numpy(), table["n"].to_numpy(), share / len(SIGNALS), error / n_tests)
-        return pa.table({"stratum": table["stratum"][:1], "signal": table["signal"][:1], "cutoff": [chosen]})
+        return pa.table({"stratum": table["stratum"][:1], "cutoff": [cutoff(table["step"].to_numpy(), table["n"].to_numpy(), share, error / n_tests)]})
 
-    return counts.groupBy("stratum", "signal").applyInArrow(choose, "stratum string, signal string, cutoff double")
+    return counts.groupBy("stratum").applyInArrow(choose, "stratum string, cutoff double")
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "lang", doc_id: str = "doc_id", text: str = "text",
@@ -127,16 +133,16 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "la
     """Every document as ``row`` (a struct of its columns) with its ``measures`` and whether the rules keep it (``passes``).
 
     At most ``share`` of the good documents of any stratum are rejected, with
-    confidence 1 - ``error``.  A stratum without enough labelled documents, the
-    null stratum included, rejects nothing.  Null labels and labels of unknown
-    documents are left out; a document with several labels is good if any says so.
+    confidence 1 - ``error``.  Documents with a null or empty stratum form one of
+    their own.  Nothing can be shown from few documents: a stratum with fewer than
+    about 150 labelled good ones (220 if there are four strata) rejects nothing.
+    Null labels and labels of unknown documents are left out; a document with
+    several labels is good if any says so.
     """
     rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                             measured(F.col(text)).alias("measures"))
-    rows = rows.select("*", *[c.alias(name) for name, c in signals("measures").items()])
+    rows = rows.withColumn("step", strictness("measures"))
     good = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("good"))
-    cutoffs = risk_controlled_cutoffs(rows.filter("stratum != ''").join(good, "id"), "stratum", F.col("good") == 1, share, error)
-    cutoffs = cutoffs.groupBy("stratum").pivot("signal", list(SIGNALS)).agg(F.first("cutoff"))
-    cutoffs = cutoffs.select("stratum", *[F.col(s).alias(f"most_{s}") for s in SIGNALS])
-    fails = [F.coalesce(F.col(s) > F.col(f"most_{s}"), F.lit(False)) for s in SIGNALS]
-    return rows.join(F.broadcast(cutoffs), "stratum", "left").select("row", "measures", (~F.greatest(*fails)).alias("passes"))
+    cutoffs = risk_controlled_cutoffs(rows.join(good, "id"), F.col("good") == 1, share, error)
+    fails = F.coalesce(F.col("step") / STEPS > F.col("cutoff"), F.lit(False))
+    return rows.join(F.broadcast(cutoffs), "stratum", "left").select("row", "measures", (~fails).alias("passes"))

@@ -1,6 +1,7 @@
 """Finding secrets in texts, with a random forest that removes false findings.
 
-Long words with digits are candidates.  The forest judges each by its length and
+Long words with digits are candidates, and so are words of any kind that a key
+word such as "password" is set to, or that begin like a known sort of key.  The forest judges each by its length and
 make-up, by how often it changes between letters, digits and cases, by how much
 of it is made of words known from the corpus, by where the document comes from,
 and by the words before it.  It learns from findings that people have labelled.
@@ -8,6 +9,9 @@ and by the words before it.  It learns from findings that people have labelled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,16 +23,38 @@ from courtside.llm.scratch import saved
 LEAST_CHARS = 16
 #: Words that often stand before a secret.
 KEY_WORDS = "key|token|secret|password|passwd|pwd|credential|auth|bearer|api"
+#: How keys of well-known services begin.
+KEY_STARTS = "AKIA|ASIA|AIza|gho_|ghp_|ghs_|ghu_|github_pat_|glpat-|xoxa-|xoxb-|xoxp-|xoxr-|xoxs-|sk-|sk_live_|eyJ"
 FEATURES = ["length", "digits", "capitals", "marks", "changes", "known", "from_code", "after_key", "after_sign"]
 
 
+def is_set(word: Column, last: Column, earlier: Column) -> Column:
+    """Whether a key word is set to ``word``, which follows ``earlier`` and ``last``, by = or :, as in ``password=x``, ``password: x`` and ``password = x``."""
+    names_key = lambda x: x.rlike(f"(?i)({KEY_WORDS})")
+    return word.rlike(r"[\p{L}\p{N}]") & ((word.rlike("[=:].") & names_key(word)) | (word.rlike("^[=:]") & names_key(last)) | (
+        last.rlike("[=:]$") & (names_key(last) | (~last.rlike(r"[\p{L}\p{N}]") & names_key(earlier)))))
+
+
 def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """(id, source, at, word, before) for every word of at least 16 characters with a digit; ``at`` counts words from 0."""
+    """(id, source, at, word, before) for every word that can be a secret; ``at`` counts words from 0.
+
+    These are words of at least 16 characters with a digit and, at any length and
+    without a digit too, words that a key word is set to and those with a known start.
+    """
     words = F.split(F.col("text"), r"[\x20\x09-\x0D]+")
     rows = documents.select(F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
-    rows = rows.filter(F.col("text").rlike("[0-9]")).select("id", "source", words.alias("words"))
-    found = F.filter(F.transform("words", lambda word, i: F.struct(i.alias("at"), word.alias("word"))),
-                     lambda x: (F.length(x["word"]) >= LEAST_CHARS) & x["word"].rlike("[0-9]"))
+    has = lambda text, parts: reduce(or_, [F.contains(text, F.lit(part)) for part in parts.split("|")])
+    marked = (has(F.col("text"), "=|:") & has(F.lower("text"), KEY_WORDS)) | has(F.col("text"), KEY_STARTS)
+    rows = rows.filter(F.col("text").rlike("[0-9]") | marked).select("id", "source", "text", words.alias("words"))
+    long = lambda x: (F.length(x["word"]) >= LEAST_CHARS) & x["word"].rlike("[0-9]")
+    placed = F.transform("words", lambda word, i: F.struct(i.alias("at"), word.alias("word")))
+    none = F.lit("")
+    # Each word beside the two before it: looking them up by place could split the text again for every word.
+    beside = F.transform(F.arrays_zip("words", F.concat(F.array(none), "words"), F.concat(F.array(none, none), "words")),
+                         lambda x, i: F.struct(i.alias("at"), x["words"].alias("word"), x["1"].alias("last"), x["2"].alias("earlier")))
+    wanted = F.filter(beside, lambda x: long(x) | x["word"].rlike(f"(^|[^0-9A-Za-z])({KEY_STARTS})[0-9A-Za-z]") | is_set(x["word"], x["last"], x["earlier"]))
+    # Most texts have neither key words nor known starts; their words are spared the dearer tests.
+    found = F.when(marked, F.transform(wanted, lambda x: F.struct(x["at"].alias("at"), x["word"].alias("word")))).otherwise(F.filter(placed, long))
     before = F.array_join(F.slice("words", F.greatest(F.col("found.at") - 1, F.lit(1)), F.least(F.col("found.at"), F.lit(2))), " ")
     return rows.select("id", "source", "words", F.explode(found).alias("found")).select("id", "source", "found.at", "found.word", before.alias("before"))
 
@@ -68,8 +94,8 @@ def find_secrets(documents: DataFrame, labelled: DataFrame, doc_id: str = "doc_i
     """(id, at, word, score) for each candidate that the forest takes for a secret.
 
     ``labelled`` has earlier findings by ``word`` with a ``label``: 1 for a
-    secret, 0 for a false finding.  Texts that are null, empty or without long
-    words have no findings; repeated rows repeat theirs.  There must be labelled
+    secret, 0 for a false finding.  Texts that are null, empty or without
+    candidates have no findings; repeated rows repeat theirs.  There must be labelled
     findings among the candidates.
     """
     found = saved(described(candidates(documents, doc_id, text, source), known_words(documents, text)))

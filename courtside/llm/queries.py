@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from courtside.llm.quality_classifier import quality_score, train
 from courtside.llm.quality_rules import quality_verdicts
 from courtside.llm.repeats import without_repeats
 from courtside.llm.sharding import shuffled_shards
+from courtside.llm.text_frames import digests, fill_in_middle, frame_texts
+from courtside.llm.token_counts import token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +95,20 @@ def recurring_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document keeps once boilerplate lines are dropped."""
     kept = without_recurring_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_sizes(spark: SparkSession, sf_dir: str, tokenizer: str | None = None, limit: int = 4096) -> DataFrame:
+    """How many tokens each document has, and whether that is more than ``limit``.
+
+    ``tokenizer`` is a sentencepiece model, by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts(table(spark, sf_dir, "documents"), model).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in its middle, with proof that the text can be rebuilt."""
+    made = fill_in_middle(frame_texts(table(spark, sf_dir, "documents")))
+    sums = digests(F.col("example.output"), F.col("example.form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "example.form", "example.prefix_chars", "example.middle_chars", sums.alias("sums")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("sums.output").alias("output_sha256"), F.col("sums.restored").alias("restored_sha256"))

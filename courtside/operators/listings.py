@@ -4,13 +4,16 @@ court and user searches, id lookups and per-caller visibility."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.parse import parse_id
 from courtside.functions.text import term_matches
 from courtside.operators.common import linked_payments
+from courtside.operators.paging import numbered, pages_of, paginate
 from courtside.settings import DEFAULT_AS_OF
 from courtside.sources.tables import Tables, unique_table
 
@@ -62,27 +65,6 @@ def day_sheet(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return reservation_list(t, date_from=as_of.date(), date_to=as_of.date())
 
 
-def paginate(rows: DataFrame, order, page: int, limit: int) -> DataFrame:
-    """One page of ``rows`` in a total ``order``, with the row and page counts.
-
-    Positions are assigned by a distributed sort and the counts come from one
-    global aggregate; only the page's own rows are returned.
-    """
-    if page < 1 or limit < 1:
-        raise ValueError("page and limit must be at least 1")
-    lo, hi = (page - 1) * limit + 1, page * limit
-    total = rows.agg(F.count("*")).scalar()
-    ranked = rows.orderBy(*order).limit(hi).offset(lo - 1)
-    from pyspark.sql import Window
-
-    w = Window.orderBy(*order)
-    return ranked.select(
-        (F.row_number().over(w) + F.lit(lo - 1)).cast("bigint").alias("position"), "*",
-        total.cast("bigint").alias("total"),
-        F.ceil(total / F.lit(limit)).cast("bigint").alias("total_pages"),
-    )
-
-
 def paginate_listing(t: Tables, page: int = 1, limit: int = 10) -> DataFrame:
     """A page of the unfiltered reservation list, newest slot first."""
     rows = reservation_list(t)
@@ -93,11 +75,11 @@ def paginate_listing(t: Tables, page: int = 1, limit: int = 10) -> DataFrame:
         "total_pages")
 
 
-def billing_list(t: Tables, status: str | None = None, term: str | None = None) -> DataFrame:
-    """Bills with player, reservation slot and status, and court."""
+def billing_list(t: Tables, status: str | None = None, term: str | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """Bills with player, reservation slot and status, and court; ``more`` names further columns of the bills."""
     b = t.billings if status is None else t.billings.filter(F.col("status") == status)
     b = unique_table(t.replace(billings=b), "billings",
-                     ["player_id", "reservation_id", "amount_due", "downpayment", "balance", "due_date", "status"])
+                     ["player_id", "reservation_id", "amount_due", "downpayment", "balance", "due_date", "status", *more])
     users = t.users.select(F.col("id").alias("player_id"), "first_name", "last_name")
     res = unique_table(t, "reservations", ["court_id", "reservation_date", "start_time", "end_time", "status"]).select(
         F.col("id").alias("reservation_id"), "court_id", "reservation_date", "start_time", "end_time",
@@ -112,7 +94,7 @@ def billing_list(t: Tables, status: str | None = None, term: str | None = None)
         out = out.filter(cond)
     return out.select("billing_id", "player_id", "first_name", "last_name", "reservation_id", "reservation_date",
                       "start_time", "end_time", "reservation_status", "court_number", "amount_due", "downpayment",
-                      "balance", "due_date", "status")
+                      "balance", "due_date", "status", *more)
 
 
 def payment_ledger(t: Tables, term: str | None = None) -> DataFrame:
@@ -233,6 +215,30 @@ def account_eligibility(t: Tables) -> DataFrame:
     )
 
 
+def listing_pages(t: Tables, term: str | None = "el") -> DataFrame:
+    """Every page of the court, user, bill, payment and player listings searched for ``term``, and of the public courts.
+
+    One row per listed item: its place in the listing, and the page that shows it.
+    """
+    def listed(name: str, rows: DataFrame, item: str, limit: int, number: Column | None = None, newest: str | None = None) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("listing"), F.lit(limit).alias("_limit"), F.col(item).alias("item_id"),
+            (F.lower(number) if number is not None else F.lit(None).cast("string")).alias("_number"),
+            F.col(newest).alias("_at") if newest else F.lit(None).cast("timestamp_ntz").alias("_at"))
+
+    listings = [
+        listed("courts", court_search(t, term=term), "id", 8, number=F.col("court_number")),
+        listed("public", public_courts(t), "id", 8, number=F.col("court_number")),
+        listed("users", user_search(t, term=term), "id", 10, newest="created_at"),
+        listed("players", user_search(t, role="player", term=term), "id", 10, newest="created_at"),
+        listed("billings", billing_list(t, term=term, more=["created_at"]), "billing_id", 10, newest="created_at"),
+        listed("payments", payment_ledger(t, term=term), "payment_id", 30, newest="payment_date"),
+    ]
+    rows = numbered(reduce(DataFrame.unionByName, listings), [F.asc("_number"), F.desc("_at"), F.asc("item_id")], "listing")
+    return rows.select("listing", "position", pages_of(F.col("position"), F.col("_limit")).alias("page"), "item_id", "total",
+                       pages_of(F.col("total"), F.col("_limit")).alias("total_pages"))
+
+
 _DP = "(SELECT DISTINCT * FROM payments)"
 _DB = "(SELECT DISTINCT * FROM billings)"
 _DR = "(SELECT DISTINCT * FROM reservations)"
@@ -331,3 +337,22 @@ SELECT id AS user_id, role,
   coalesce(role = 'player' AND status = 'active' AND approval_status = 'approved', false) AS can_be_booked
 FROM users
 """
+
+_PAGES = {
+    "courts": ("court_number location description", "SELECT *, id AS item, lower(court_number) AS number, NULL AS moment FROM courts", 8),
+    "public": ("", "SELECT *, id AS item, lower(court_number) AS number, NULL AS moment FROM courts WHERE status <> 'closed'", 8),
+    "users": ("first_name last_name email", "SELECT *, id AS item, NULL AS number, created_at AS moment FROM users", 10),
+    "players": ("first_name last_name email", "SELECT *, id AS item, NULL AS number, created_at AS moment FROM users WHERE role = 'player'", 10),
+    "billings": ("first_name last_name court_number", f"""
+        SELECT l.*, l.billing_id AS item, NULL AS number, b.created_at AS moment
+        FROM ({BILLING_LIST_SQL}) l JOIN {_DB} b ON b.id = l.billing_id""", 10),
+    "payments": ("first_name last_name court_number reference_number", f"""
+        SELECT *, payment_id AS item, NULL AS number, payment_date AS moment FROM ({PAYMENT_LEDGER_SQL})""", 30),
+}
+
+LISTING_PAGES_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS listing, position, CAST(ceil(position / {limit}) AS BIGINT) AS page, item AS item_id, total,
+       CAST(ceil(total / {limit}) AS BIGINT) AS total_pages
+FROM (SELECT item, count(*) OVER () AS total, row_number() OVER (ORDER BY number, moment DESC, item) AS position FROM ({rows})
+      WHERE {" OR ".join(f"{_FOLD.format(c)} LIKE '%el%'" for c in searched.split()) or "true"})
+""" for name, (searched, rows, limit) in _PAGES.items())

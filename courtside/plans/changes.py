@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import accounts, admission, billing, reservations
 from courtside.operators.changes import Change
 from courtside.plans.published import published
+from courtside.plans.report import report
 from courtside.sources.tables import Tables
 
 
@@ -41,11 +42,5 @@ import_courts = job(accounts.import_courts)
 update_courts = job(accounts.update_courts)
 set_court_status = job(accounts.set_court_status)
 admit_bookings = job(admission.admit_bookings)
-
-
-def refunds_due(spark: SparkSession, location: str) -> DataFrame:
-    return reservations.refunds_due(Tables.read(spark, location))
-
-
-def fifo_allocation(spark: SparkSession, location: str) -> DataFrame:
-    return billing.fifo_allocation(Tables.read(spark, location))
+refunds_due = report(reservations.refunds_due)
+fifo_allocation = report(billing.fifo_allocation)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators import dashboards, listings, players, revenue, utilization
 from courtside.settings import DEFAULT_AS_OF
+from courtside.plans.report import report
 from courtside.sources.tables import Tables
 
 
@@ -77,17 +78,7 @@ def player_dashboard_of(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
     return kpis.join(recent, "player_id", "left")
 
 
-def utilization_report(spark: SparkSession, location: str) -> DataFrame:
-    return utilization_report_of(Tables.read(spark, location))
-
-
-def admin_dashboard(spark: SparkSession, location: str) -> DataFrame:
-    return admin_dashboard_of(Tables.read(spark, location))
-
-
-def staff_dashboard(spark: SparkSession, location: str) -> DataFrame:
-    return staff_dashboard_of(Tables.read(spark, location))
-
-
-def player_dashboard(spark: SparkSession, location: str) -> DataFrame:
-    return player_dashboard_of(Tables.read(spark, location))
+utilization_report = report(utilization_report_of)
+admin_dashboard = report(admin_dashboard_of)
+staff_dashboard = report(staff_dashboard_of)
+player_dashboard = report(player_dashboard_of)

@@ -2,59 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 from courtside.operators import listings
-from courtside.sources.tables import Tables
-
-
-def reservation_list(spark: SparkSession, location: str) -> DataFrame:
-    return listings.reservation_list(Tables.read(spark, location))
-
-
-def paginate_listing(spark: SparkSession, location: str) -> DataFrame:
-    return listings.paginate_listing(Tables.read(spark, location))
-
-
-def pending_queue(spark: SparkSession, location: str) -> DataFrame:
-    return listings.pending_queue(Tables.read(spark, location))
-
-
-def day_sheet(spark: SparkSession, location: str) -> DataFrame:
-    return listings.day_sheet(Tables.read(spark, location))
-
-
-def billing_list(spark: SparkSession, location: str) -> DataFrame:
-    return listings.billing_list(Tables.read(spark, location))
-
-
-def payment_ledger(spark: SparkSession, location: str) -> DataFrame:
-    return listings.payment_ledger(Tables.read(spark, location))
-
-
-def player_payments(spark: SparkSession, location: str) -> DataFrame:
-    return listings.player_payments(Tables.read(spark, location))
-
-
-def court_search(spark: SparkSession, location: str) -> DataFrame:
-    return listings.court_search(Tables.read(spark, location))
-
-
-def public_courts(spark: SparkSession, location: str) -> DataFrame:
-    return listings.public_courts(Tables.read(spark, location))
-
-
-def user_search(spark: SparkSession, location: str) -> DataFrame:
-    return listings.user_search(Tables.read(spark, location))
-
-
-def lookup_by_id(spark: SparkSession, location: str) -> DataFrame:
-    return listings.lookup_by_id(Tables.read(spark, location))
-
-
-def scope_rows(spark: SparkSession, location: str) -> DataFrame:
-    return listings.scope_rows(Tables.read(spark, location))
-
-
-def account_eligibility(spark: SparkSession, location: str) -> DataFrame:
-    return listings.account_eligibility(Tables.read(spark, location))
+from courtside.plans.report import report
+
+reservation_list = report(listings.reservation_list)
+paginate_listing = report(listings.paginate_listing)
+listing_pages = report(listings.listing_pages)
+pending_queue = report(listings.pending_queue)
+day_sheet = report(listings.day_sheet)
+billing_list = report(listings.billing_list)
+payment_ledger = report(listings.payment_ledger)
+player_payments = report(listings.player_payments)
+court_search = report(listings.court_search)
+public_courts = report(listings.public_courts)
+user_search = report(listings.user_search)
+lookup_by_id = report(listings.lookup_by_id)
+scope_rows = report(listings.scope_rows)
+account_eligibility = report(listings.account_eligibility)

@@ -6,23 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import dashboards, ledger, players, revenue, utilization
 from courtside.plans.published import published
+from courtside.plans.report import report
 from courtside.sources.tables import Tables
 
-
-def revenue_by_month(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.revenue_by_month(Tables.read(spark, location))
-
-
-def revenue_by_sport(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.revenue_by_sport(Tables.read(spark, location))
-
-
-def revenue_by_method(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.revenue_by_method(Tables.read(spark, location))
-
-
-def revenue_total(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.revenue_total(Tables.read(spark, location))
+revenue_by_month = report(revenue.revenue_by_month)
+revenue_by_sport = report(revenue.revenue_by_sport)
+revenue_by_method = report(revenue.revenue_by_method)
+revenue_total = report(revenue.revenue_total)
 
 
 def revenue_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -31,97 +21,27 @@ def revenue_report(spark: SparkSession, location: str, output: str | None = None
     return published({"revenue_report": revenue.revenue_report(t)}, "revenue_report", t, output)
 
 
-def court_utilization(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.court_utilization(Tables.read(spark, location))
-
-
-def sport_utilization(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.sport_utilization(Tables.read(spark, location))
-
-
-def peak_hours(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.peak_hours(Tables.read(spark, location))
-
-
-def daily_utilization(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.daily_utilization(Tables.read(spark, location))
-
-
-def peak_heatmap(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.peak_heatmap(Tables.read(spark, location))
-
-
-def booking_trends(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.booking_trends(Tables.read(spark, location))
-
-
-def courts_by_sport(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.courts_by_sport(Tables.read(spark, location))
-
-
-def approx_active_players(spark: SparkSession, location: str) -> DataFrame:
-    return utilization.approx_active_players(Tables.read(spark, location))
-
-
-def next_booking(spark: SparkSession, location: str) -> DataFrame:
-    return players.next_booking(Tables.read(spark, location))
-
-
-def player_kpis(spark: SparkSession, location: str) -> DataFrame:
-    return players.player_kpis(Tables.read(spark, location))
-
-
-def player_recent_payments(spark: SparkSession, location: str) -> DataFrame:
-    return players.player_recent_payments(Tables.read(spark, location))
-
-
-def top_players(spark: SparkSession, location: str) -> DataFrame:
-    return players.top_players(Tables.read(spark, location))
-
-
-def top_spenders(spark: SparkSession, location: str) -> DataFrame:
-    return players.top_spenders(Tables.read(spark, location))
-
-
-def player_summary(spark: SparkSession, location: str) -> DataFrame:
-    return players.player_summary(Tables.read(spark, location))
-
-
-def player_balance(spark: SparkSession, location: str) -> DataFrame:
-    return players.player_balance(Tables.read(spark, location))
-
-
-def admin_kpis(spark: SparkSession, location: str) -> DataFrame:
-    return dashboards.admin_kpis(Tables.read(spark, location))
-
-
-def staff_kpis(spark: SparkSession, location: str) -> DataFrame:
-    return dashboards.staff_kpis(Tables.read(spark, location))
-
-
-def courts_in_use(spark: SparkSession, location: str) -> DataFrame:
-    return dashboards.courts_in_use(Tables.read(spark, location))
-
-
-def recent_activity(spark: SparkSession, location: str) -> DataFrame:
-    return dashboards.recent_activity(Tables.read(spark, location))
-
-
-def court_transactions(spark: SparkSession, location: str) -> DataFrame:
-    return ledger.court_transactions(Tables.read(spark, location))
-
-
-def reconcile_balances(spark: SparkSession, location: str) -> DataFrame:
-    return ledger.reconcile_balances(Tables.read(spark, location))
-
-
-def unbilled_reservations(spark: SparkSession, location: str) -> DataFrame:
-    return ledger.unbilled_reservations(Tables.read(spark, location))
-
-
-def reservation_tabs(spark: SparkSession, location: str) -> DataFrame:
-    return ledger.reservation_tabs(Tables.read(spark, location))
-
-
-def payment_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    return ledger.payment_amount_quantiles(Tables.read(spark, location))
+court_utilization = report(utilization.court_utilization)
+sport_utilization = report(utilization.sport_utilization)
+peak_hours = report(utilization.peak_hours)
+daily_utilization = report(utilization.daily_utilization)
+peak_heatmap = report(utilization.peak_heatmap)
+booking_trends = report(utilization.booking_trends)
+courts_by_sport = report(utilization.courts_by_sport)
+approx_active_players = report(utilization.approx_active_players)
+next_booking = report(players.next_booking)
+player_kpis = report(players.player_kpis)
+player_recent_payments = report(players.player_recent_payments)
+top_players = report(players.top_players)
+top_spenders = report(players.top_spenders)
+player_summary = report(players.player_summary)
+player_balance = report(players.player_balance)
+admin_kpis = report(dashboards.admin_kpis)
+staff_kpis = report(dashboards.staff_kpis)
+courts_in_use = report(dashboards.courts_in_use)
+recent_activity = report(dashboards.recent_activity)
+court_transactions = report(ledger.court_transactions)
+reconcile_balances = report(ledger.reconcile_balances)
+unbilled_reservations = report(ledger.unbilled_reservations)
+reservation_tabs = report(ledger.reservation_tabs)
+payment_amount_quantiles = report(ledger.payment_amount_quantiles)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.parse import parse_id
+from courtside.sources.schemas import MONTHS
 from courtside.sources.tables import Tables
 
 ORDER = ["requested_at", "request_id"]
@@ -23,10 +24,15 @@ ORDER = ["requested_at", "request_id"]
 
 @dataclass
 class Change:
-    """Outcome per request, and the tables as they stand after the change."""
+    """Outcome per request, and the tables as they stand after the change.
+
+    ``touched`` tells which rows of the large tables differ, so that only their months are written: new rows as they
+    are, altered and removed ones by their ``id``.
+    """
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    touched: dict[str, list[DataFrame]] = field(default_factory=dict)
 
 
 def order_key() -> Column:
@@ -46,6 +52,11 @@ def first_eligible(df: DataFrame, key: str, eligible: Column, name: str = "_firs
     return df.join(firsts, key, "left")
 
 
+def stored_rows(t: Tables, name: str) -> DataFrame:
+    """Each row of a table once.  Copies agree in the column that tells the month, so a filter on it reaches the scan."""
+    return getattr(t, name).repartition("id").dropDuplicates(["id", MONTHS[name]])
+
+
 def reason_chain(*checks: tuple[Column, str]) -> Column:
     """The reason of the first check that fails (condition true), else null."""
     out = None

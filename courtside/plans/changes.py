@@ -19,7 +19,7 @@ def job(change: Callable[[Tables], Change]) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
         t = Tables.read(spark, location)
         done = change(t)
-        return published(done.tables | {"outcomes": done.outcomes}, "outcomes", t, output)
+        return published(done.tables | {"outcomes": done.outcomes}, "outcomes", t, output, done.touched)
 
     run.__name__, run.__doc__ = change.__name__, change.__doc__
     return run

@@ -130,3 +130,6 @@ KEYS = {
 }
 
 FACT_TABLES = ("users", "courts", "reservations", "billings", "payments")
+
+#: The large tables are stored by the month of this column, which no change alters.
+MONTHS = {"reservations": "reservation_date", "billings": "created_at", "payments": "payment_date"}

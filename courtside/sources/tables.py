@@ -8,11 +8,15 @@ Tests build ``Tables`` directly from in-memory DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.sources.schemas import KEYS, SCHEMAS
+from courtside.sources.schemas import KEYS, MONTHS, SCHEMAS
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -23,13 +27,53 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return reader.format(fmt).load(path)
 
 
+#: Stands for the month of rows without a date.
+NO_MONTH = "none"
+
+
+def month_of(date: str) -> Column:
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(NO_MONTH)).alias("month")
+
+
+@dataclass(frozen=True)
+class Part:
+    """Where a month of a table is stored, or, without ``month``, all rows of months that have no part of their own."""
+
+    folder: str
+    month: str | None = None
+    has_rows: bool = True
+
+
+def in_months(df: DataFrame, date: str, months: Iterable[str]) -> Column:
+    """Whether ``date`` lies in one of ``months`` (yyyy-MM, or NO_MONTH for null), as ranges that the scan can check."""
+    def within(month: str) -> Column:
+        if month == NO_MONTH:
+            return F.col(date).isNull()
+        first = dt.date.fromisoformat(f"{month}-01")
+        edges = (F.lit(day).cast(df.schema[date].dataType) for day in (first, (first + dt.timedelta(days=31)).replace(day=1)))
+        return F.col(date).isNotNull() & (F.col(date) >= next(edges)) & (F.col(date) < next(edges))
+    return reduce(Column.__or__, map(within, months))
+
+
+def read_parts(spark: SparkSession, name: str, parts: list[Part], fmt: str = "parquet") -> DataFrame:
+    """A table from its parts.  Where some months were written anew, repeated rows of all others are dropped too."""
+    months = [p for p in parts if p.month is not None]
+    rest = [read_table(spark, p.folder, name, fmt) for p in parts if p.month is None]
+    if rest and months:
+        rest = [df.filter(~in_months(df, MONTHS[name], [p.month for p in months])).dropDuplicates([KEYS[name]]) for df in rest]
+    paths = [f"{p.folder}/{name}.parquet/month={p.month}" for p in months if p.has_rows]
+    if paths:
+        rest.append(spark.read.schema(SCHEMAS[name]).parquet(*paths))
+    return reduce(DataFrame.unionByName, rest) if rest else spark.createDataFrame([], SCHEMAS[name])
+
+
 class Tables:
     """The booking tables and request logs, as DataFrames."""
 
     def __init__(self, spark: SparkSession | None = None, location: str | None = None,
-                 fmt: str = "parquet", folders: dict[str, str] | None = None, **frames: DataFrame):
+                 fmt: str = "parquet", parts: dict[str, list[Part]] | None = None, **frames: DataFrame):
         self._spark = spark
-        self._folders = folders or {}
+        self._parts = parts or {}
         self._location = location
         self._fmt = fmt
         self._frames = dict(frames)
@@ -38,9 +82,13 @@ class Tables:
     def read(cls, spark: SparkSession, location: str, fmt: str = "parquet") -> "Tables":
         return cls(spark, location, fmt)
 
+    def parts(self, name: str) -> list[Part]:
+        """Where a table is stored; tables given as DataFrames only have no parts."""
+        return self._parts.get(name) or ([Part(self._location)] if self._location else [])
+
     def folder(self, name: str) -> str | None:
-        """Where a table is stored; tables given as DataFrames only have none."""
-        return self._folders.get(name, self._location)
+        """Where the part of a table that was written last is stored."""
+        return self.parts(name)[-1].folder if self.parts(name) else None
 
     @property
     def spark(self) -> SparkSession:
@@ -53,14 +101,14 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            if self.folder(name) is None:
+            if not self.parts(name):
                 raise AttributeError(f"table {name} was not given")
-            self._frames[name] = read_table(self._spark, self.folder(name), name, self._fmt)
+            self._frames[name] = read_parts(self._spark, name, self.parts(name), self._fmt)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped, e.g. the output of a bulk change."""
-        out = Tables(self._spark, self._location, self._fmt, self._folders, **self._frames)
+        out = Tables(self._spark, self._location, self._fmt, self._parts, **self._frames)
         out._frames.update(frames)
         return out
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans import changes, quality, reports
 from courtside.sources.schemas import SCHEMAS
-from courtside.sources.sinks import latest, read_version
+from courtside.sources.sinks import latest, publish, read_version
 from courtside.sources.tables import Tables
 
 JOBS = [changes.approve_reservations, changes.reject_reservations, changes.cancel_reservations, changes.expire_pending,
@@ -33,7 +33,7 @@ def run(spark, data_dir, scratch):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_published_tables_are_whole_and_have_unique_ids(run, job):
-    _, before, after = run(job)
+    _, before, after = run(job, "sf0.01")
     changed = [name for name in ("users", "courts", "reservations", "billings", "payments") if after.folder(name) != before.folder(name)]
     assert changed
     for name in changed:
@@ -108,3 +108,25 @@ def test_revenue_report_reads_payments_once(run):
     out, before, _ = run(reports.revenue_report)
     assert {r.section for r in out.collect()} == {"month", "sport", "method", "total"}
     assert out.filter("section = 'total'").first().total == total(out.filter("section = 'month'"), "total")
+
+
+def test_only_months_with_a_changed_row_are_written(spark, data_dir, scratch):
+    before = Tables.read(spark, f"{data_dir}/sf0.001")
+    # an export, then two versions of it in which one reservation differs
+    one = distinct(before, "reservations").filter("status = 'pending'").orderBy("id").limit(1).select("id", "reservation_date").collect()[0]
+    for status in ("confirmed", "no_show"):
+        t = read_version(spark, latest(spark, scratch)) if latest(spark, scratch) else before
+        rows = t.reservations.dropDuplicates(["id"]).withColumn("status", F.when(F.col("id") == one.id, status).otherwise(F.col("status")))
+        version = publish({"reservations": rows}, scratch, t, {"reservations": [rows.filter(F.col("id") == one.id).select("id")]})
+        written = spark.read.parquet(f"{version}/reservations.parquet")
+        assert [r.month for r in written.select("month").distinct().collect()] == [f"{one.reservation_date:%Y-%m}"]
+        after, old = ({r.id: r for r in rows.collect()} for rows in (read_version(spark, version).reservations, distinct(before, "reservations")))
+        assert after[one.id].status == status
+        assert after.keys() == old.keys() and {i for i in old if after[i] != old[i]} == {one.id}
+    # a month whose rows all go, and a row without a date
+    t = read_version(spark, version)
+    gone = F.date_format("reservation_date", "yyyy-MM") == f"{one.reservation_date:%Y-%m}"
+    new = spark.createDataFrame([(-1, *[None] * (len(SCHEMAS["reservations"]) - 1))], SCHEMAS["reservations"])
+    left = t.reservations.filter(~gone).unionByName(new)
+    after = read_version(spark, publish({"reservations": left}, scratch, t, {"reservations": [t.reservations.filter(gone).select("id"), new]}))
+    assert sorted(map(str, after.reservations.collect())) == sorted(map(str, left.collect()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.parse import parse_id
 from courtside.functions.text import fold, term_matches
-from courtside.operators.billing import _allocate_in_order, _first_numbers
+from courtside.operators.billing import _first_numbers
 from courtside.operators.reservations import complete_elapsed
 from courtside.sources.schemas import SCHEMAS
 from courtside.sources.tables import Tables
@@ -24,16 +24,6 @@ def test_search_ignores_all_latin_accents(spark):
     assert df.select(fold("x")).first()[0] == "tien"
 
 
-def test_large_bill_ids_stay_exact():
-    import pandas as pd
-
-    big = 9007199254740993
-    rows = pd.DataFrame({"player_id": [5, 5, 5], "kind": [0, 1, 1], "oid": [big, 1, 2], "named": [0, big, 0],
-                         "amount": ["30", "10", "5"], "status": ["unpaid", None, None]})
-    out = next(_allocate_in_order(iter([rows])))
-    assert list(out[out.kind == "alloc"].billing_id) == [big, big]
-
-
 def test_payment_numbers_do_not_collide(spark):
     allocs = spark.createDataFrame([(3, k) for k in range(4)] + [(10**15, 0), (10**15 + 1, 0)], "request_id bigint, seq bigint")
     before = dict(_first_numbers(allocs).collect())

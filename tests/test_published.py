@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators.quality import integrity_audit
+from courtside.operators.repair import repair_export
 from courtside.plans import changes, quality, reports
 from courtside.sources.schemas import SCHEMAS
 from courtside.sources.sinks import latest, publish, read_version
@@ -11,7 +13,8 @@ from courtside.sources.tables import Tables
 JOBS = [changes.approve_reservations, changes.reject_reservations, changes.cancel_reservations, changes.expire_pending,
         changes.complete_elapsed, changes.setup_billings, changes.set_billing_status, changes.delete_billings,
         changes.post_payments, changes.import_users, changes.update_users, changes.review_users, changes.delete_users,
-        changes.import_courts, changes.update_courts, changes.set_court_status, changes.admit_bookings]
+        changes.import_courts, changes.update_courts, changes.set_court_status, changes.admit_bookings,
+        changes.repair_export, changes.rebook_displaced, changes.resolve_double_bookings]
 
 
 def total(df, column):
@@ -130,3 +133,10 @@ def test_only_months_with_a_changed_row_are_written(spark, data_dir, scratch):
     left = t.reservations.filter(~gone).unionByName(new)
     after = read_version(spark, publish({"reservations": left}, scratch, t, {"reservations": [t.reservations.filter(gone).select("id"), new]}))
     assert sorted(map(str, after.reservations.collect())) == sorted(map(str, left.collect()))
+
+
+def test_a_repaired_export_needs_no_second_repair(run):
+    out, _, after = run(changes.repair_export, "odd")
+    assert {r.change for r in out.collect()} == {"merged", "dropped", "updated"}
+    assert repair_export(after).outcomes.count() == 0
+    assert {r.finding for r in integrity_audit(after).collect()} <= {"double_billed"}

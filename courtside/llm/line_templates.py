@@ -3,8 +3,10 @@
 Lines descend a tree of fixed depth: by their number of words, then by their
 first words, where a word with a digit is a variable field.  In each leaf the
 most frequent line is the template; lines that agree with it in most words follow
-it and their other words are variable fields too.  A line that agrees with too
-few is a template of its own.  Templates that recur in many documents go.
+it and their other words are variable fields too.  Among the lines that don't, a
+word is a variable field if few of them have it at that place; lines that agree in
+all others, which must be most of their words, follow one template.  Templates
+that recur in many documents go.
 """
 
 from __future__ import annotations
@@ -23,6 +25,17 @@ def agreement(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
 
 
+def other_templates(lines: DataFrame, least_uses: int, alike: float) -> DataFrame:
+    """(leaf, line, kind) of lines with ``n`` uses that don't follow the template of their leaf."""
+    words = lines.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    fixed = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("uses")).filter(F.col("uses") >= least_uses).drop("uses")
+    words = words.join(fixed.withColumn("fixed", F.col("word")), ["leaf", "place", "word"], "left")
+    found = words.groupBy("leaf", "line").agg(F.array_sort(F.collect_list(F.struct("place", "fixed"))).alias("words"), F.avg(
+        F.col("fixed").isNotNull().cast("double")).alias("share"))
+    template = F.when(F.col("share") >= alike, F.xxhash64("leaf", "words")).otherwise(F.xxhash64("leaf", "line"))
+    return found.select("leaf", "line", template.alias("kind"))
+
+
 def without_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", least_documents: int = 5,
                             alike: float = 0.7) -> DataFrame:
     """Every document as ``row`` (a struct of its columns) with ``n_lines``, ``n_dropped`` and the ``kept`` text.
@@ -48,7 +61,8 @@ def without_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text:
     counts = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"))
     templates = counts.groupBy("leaf").agg(F.max(F.struct("n", "line")).alias("top")).select("leaf", F.col("top.line").alias("template"))
     follows = (F.col("line") == F.col("template")) | (agreement(F.split("line", " "), F.split("template", " ")) >= alike)
-    kinds = counts.join(templates, "leaf").select("leaf", "line", F.when(follows, F.xxhash64("leaf", "template")).otherwise(F.xxhash64("leaf", "line")).alias("kind"))
+    kinds = saved(counts.join(templates, "leaf").select("leaf", "line", "n", F.when(follows, F.xxhash64("leaf", "template")).alias("kind")))
+    kinds = kinds.filter("kind is not null").drop("n").unionByName(other_templates(kinds.filter("kind is null"), least_documents, alike))
     lines = saved(lines.join(kinds, ["leaf", "line"]).select("id", "version", "at", "kind"))
     recurring = saved(lines.select("kind", "id").distinct().groupBy("kind").agg(F.count("*").alias("n")).filter(F.col("n") >= least_documents))
     gone = lines.join(recurring, "kind").groupBy("id", "version").agg(F.collect_set("at").alias("gone"))

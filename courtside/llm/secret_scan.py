@@ -89,18 +89,24 @@ def train(findings: DataFrame, trees: int = 20, seed: int = 1) -> RandomForestCl
     return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed).fit(rows.select("features", F.col("label").cast("double").alias("label")))
 
 
-def find_secrets(documents: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                 least_score: float = 0.5) -> DataFrame:
+def find_secrets(documents: DataFrame, labelled: DataFrame, found: DataFrame | None = None, text: str = "text",
+                 least_score: float = 0.5, **columns: str) -> DataFrame:
     """(id, at, word, score) for each candidate that the forest takes for a secret.
 
     ``labelled`` has earlier findings by ``word`` with a ``label``: 1 for a
-    secret, 0 for a false finding.  Texts that are null, empty or without
-    candidates have no findings; repeated rows repeat theirs.  There must be labelled
-    findings among the candidates.
+    secret, 0 for a false finding.  ``found`` are the candidates of the documents if
+    they are known already; ``columns`` as for ``candidates``.  Texts that are null,
+    empty or without candidates have no findings; repeated rows repeat theirs.
+    Without labelled findings of secrets among the candidates there is nothing to
+    learn from, and nothing is found.
     """
-    found = saved(described(candidates(documents, doc_id, text, source), known_words(documents, text)))
+    found = saved(candidates(documents, text=text, **columns)) if found is None else found
+    found = saved(described(found, known_words(documents, text)))
     known = labelled.filter("label is not null").groupBy("word").agg(F.max("label").alias("label"))
-    model = train(found.join(known, "word"))
+    findings = found.join(known, "word")
+    if findings.filter("label = 1").isEmpty():
+        return found.select("id", "at", "word", F.lit(0.0).alias("score")).limit(0)
+    model = train(findings)
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
     score = F.get(vector_to_array("probability"), F.lit(1))
     return scored.select("id", "at", "word", score.alias("score")).filter(F.col("score") >= least_score)

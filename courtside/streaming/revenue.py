@@ -1,56 +1,49 @@
 """Monthly revenue by payment method, kept current as payment rows arrive.
 
-Every batch of payments is written to shared storage by payment month, and the
-months it touches are added up again over all their distinct payments.  So a
-payment counts however late it is entered, a repeated row counts once, and no
-state grows with the payments.
+Spark's state store holds the ids of the payments seen and the total of each month
+and method.  So a payment counts once, however late it is entered and however
+often its row is repeated, and a batch costs what its own rows cost.  The ids grow
+with the payments: on a cluster, use the RocksDB state store, which keeps them on
+disk (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.text import fold
-from courtside.streaming.common import run_folder, stream_table
+from courtside.streaming.common import run_folder, stored_batches, stream_table
+
+_TOTALS = "month string, method string, payment_method string, total decimal(20,2), transactions bigint"
 
 
 def month_totals(payments: DataFrame) -> DataFrame:
-    """Totals per month and method group over distinct payments.  Methods are grouped ignoring case,
+    """Totals per month and method over distinct payments.  Methods are grouped ignoring case,
     accents and trailing spaces; the label is the group's smallest raw text."""
-    key = fold(F.regexp_replace("payment_method", " +$", ""))
-    return payments.dropDuplicates(["month", "id"]).groupBy("month", key.alias("_method")).agg(
-        F.min("payment_method").alias("payment_method"),
-        F.sum("amount_paid").cast("decimal(20,2)").alias("total"),
-        F.count("*").alias("transactions"),
-    ).drop("_method")
-
-
-def _writer(folder: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("id", "payment_method", "amount_paid", F.date_format("payment_date", "yyyy-MM").alias("month"))
-        rows.write.mode("append").partitionBy("month").parquet(f"{folder}/payments")
-        touched = [r.month for r in rows.select("month").distinct().collect()]  # a few months
-        stored = spark.read.schema(rows.schema).parquet(f"{folder}/payments").filter(F.col("month").isin(touched))
-        month_totals(stored).withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{folder}/totals")
-    return write
+    rows = payments.select("id", F.date_format("payment_date", "yyyy-MM").alias("month"), "payment_method", "amount_paid")
+    return rows.dropDuplicates(["id"]).groupBy("month", fold(F.regexp_replace("payment_method", " +$", "")).alias("method")).agg(
+        F.min("payment_method").alias("payment_method"), F.sum("amount_paid").cast("decimal(20,2)").alias("total"),
+        F.count("*").alias("transactions"))
 
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The totals as of the last finished batch; can be read while the stream runs."""
-    totals = spark.read.parquet(f"{folder}/totals").distinct()  # a batch that was run again repeats its rows
-    newest = F.max("batch").over(Window.partitionBy("month"))
-    return totals.withColumn("_newest", newest).filter("batch = _newest").select("month", "payment_method", "total", "transactions")
+    """The totals as of the last finished batch; can be read while the stream runs.  A total that a batch changed replaces
+    those of earlier batches; a batch that was run again repeats its rows."""
+    newest = F.max_by(F.struct("payment_method", "total", "transactions"), "batch")
+    totals = stored_batches(spark, f"{folder}/totals", _TOTALS).groupBy("month", "method").agg(newest.alias("x"))
+    return totals.select("month", "x.payment_method", "x.total", "x.transactions")
 
 
 def stream_revenue(spark: SparkSession, location: str, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Take in the payments that have arrived since the last run under ``checkpoint`` and return the totals."""
     folder = run_folder(spark, checkpoint, "stream_revenue")
+
+    def write(changed: DataFrame, batch: int) -> None:
+        changed.coalesce(1).write.mode("append").parquet(f"{folder}/totals/batch={batch}")  # a row a month and method
+
     query = (
-        stream_table(spark, location, "payments", max_files).writeStream.foreachBatch(_writer(folder))
+        month_totals(stream_table(spark, location, "payments", max_files)).writeStream.outputMode("update").foreachBatch(write)
         .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     )
     query.awaitTermination()

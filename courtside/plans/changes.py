@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import accounts, admission, billing, rebooking, repair, reservations
+from courtside.operators import accounts, admission, billing, rebooking, repair, reservations, statements
 from courtside.operators.changes import Change
 from courtside.plans.published import published
 from courtside.plans.report import report
@@ -42,6 +42,7 @@ import_courts = job(accounts.import_courts)
 update_courts = job(accounts.update_courts)
 set_court_status = job(accounts.set_court_status)
 admit_bookings = job(admission.admit_bookings)
+chase_overdue = job(statements.chase_overdue)
 repair_export = job(repair.repair_export)
 rebook_displaced = job(rebooking.rebook_displaced)
 resolve_double_bookings = job(rebooking.resolve_double_bookings)

@@ -62,10 +62,10 @@ def admin_dashboard_of(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
 
 
 def staff_dashboard_of(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Today's reservation list, each row carrying today's front-desk KPIs."""
-    k = dashboards.staff_kpis(t, as_of)
-    sheet = listings.day_sheet(t, as_of)
-    return sheet.select("*", *[k.select(c).scalar().alias(c) for c in k.columns])
+    """A row with today's front-desk KPIs (section kpi), and today's reservations (section reservation)."""
+    kpis = dashboards.staff_kpis(t, as_of).select(F.lit("kpi").alias("section"), "*")
+    sheet = listings.day_sheet(t, as_of).select(F.lit("reservation").alias("section"), "*")
+    return kpis.unionByName(sheet, allowMissingColumns=True)
 
 
 def player_dashboard_of(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import dashboards, ledger, players, revenue, utilization
+from courtside.operators import dashboards, ledger, players, revenue, statements, trends, utilization
 from courtside.plans.published import published
 from courtside.plans.report import report
+from courtside.sources.shared import shared_folder
 from courtside.sources.tables import Tables
 
 revenue_by_month = report(revenue.revenue_by_month)
@@ -21,6 +24,17 @@ def revenue_report(spark: SparkSession, location: str, output: str | None = None
     return published({"revenue_report": revenue.revenue_report(t)}, "revenue_report", t, output)
 
 
+def player_statements(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the statements of all players by month, under ``output`` or else in the shared folder, and return them."""
+    rows = statements.player_statements(Tables.read(spark, location))
+    path = f"{output or shared_folder(spark)}/player_statements/{uuid.uuid4().hex}"
+    rows.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+player_retention = report(trends.player_retention)
+booking_funnel = report(trends.booking_funnel)
+demand_forecast = report(trends.demand_forecast)
 court_utilization = report(utilization.court_utilization)
 sport_utilization = report(utilization.sport_utilization)
 peak_hours = report(utilization.peak_hours)

@@ -1,8 +1,6 @@
-"""Structured Streaming forms of the revenue and traffic jobs.
+"""Structured Streaming forms of the booking, payment, revenue and traffic jobs.
 
-Streams read the exported files with declared schemas.  Watermarks need a
-session-zoned timestamp, so the facility's wall-clock ``timestamp_ntz`` columns
-are cast to ``timestamp`` under the session time zone for event-time logic and
-cast back for output.  Progress is kept under ``spark.checkpoint.dir`` (read
-from the session; a caller may pass another shared folder).
+Streams read the exported files with declared schemas.  Progress and state are kept
+under ``spark.checkpoint.dir`` (read from the session; a caller may pass another
+shared folder), so that a later run goes on where the last one stopped.
 """

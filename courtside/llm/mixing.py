@@ -4,7 +4,8 @@ The documents of a source are packed end to end and cut into blocks of equal
 length.  For every output shard the number of blocks of each source is drawn
 from a multinomial over what its quota has left.  The k-th block drawn of a
 source is found through a pseudorandom permutation of its blocks, a new one for
-each pass, so a source repeats no block before it has given all.
+each pass, so a source repeats no block before it has given all.  Inside a shard
+the blocks of all sources are permuted once more; that gives each its slot.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ def target_words(sizes: list[int], weights: list[float], most: float) -> list[fl
     return target
 
 
-def draw_counts(quotas: list[int], seed: int) -> list[tuple[int, int, int, int]]:
-    """(shard, source, first, n): which of a source's draws fill which shard."""
+def draw_counts(quotas: list[int], seed: int) -> list[tuple[int, int, int, int, int, int]]:
+    """(shard, source, first, n, before, room): which of a source's draws fill which shard, how many blocks of other
+    sources come before them there, and how many the shard holds."""
     draw, left, taken, out = np.random.default_rng(seed), np.array(quotas, np.int64), np.zeros(len(quotas), np.int64), []
     for shard in range(-(-int(left.sum()) // SHARD_BLOCKS)):
         counts, room = np.zeros_like(left), min(SHARD_BLOCKS, int(left.sum()))
@@ -49,7 +51,8 @@ def draw_counts(quotas: list[int], seed: int) -> list[tuple[int, int, int, int]]
             rest = left - counts
             counts = np.minimum(counts + draw.multinomial(room, rest / rest.sum()), left)
             room = min(SHARD_BLOCKS, int(left.sum())) - int(counts.sum())
-        out += [(shard, s, int(taken[s]), int(n)) for s, n in enumerate(counts) if n]
+        before = np.cumsum(counts) - counts
+        out += [(shard, s, int(taken[s]), int(n), int(before[s]), int(counts.sum())) for s, n in enumerate(counts) if n]
         left, taken = left - counts, taken + counts
     return out
 
@@ -86,7 +89,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...], most: float =
     ``sized`` has a row per document: ``id``, ``version`` (a hash of the text),
     ``source`` (a number), ``size`` in words, ``begin`` in its source,
     ``source_size`` and ``target``.  ``pieces`` has ``source`` and ``begin`` of the
-    document, ``shard``, ``slot``, ``round`` (the pass over the source), and the
+    document, ``shard`` and ``slot`` of the block, ``round`` (the pass over the source), and the
     ``start`` and ``n_words`` of the piece.  Texts without words are never drawn;
     repeated rows are documents of their own.
     """
@@ -112,17 +115,18 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...], most: float =
         "id", "version", "source", "size", (F.col("before") + F.col("inside")).alias("begin"), "source_size", "target"))
 
     order = F.arrow_udf(lambda i, n, k: pa.array(permuted(i.to_numpy(), n.to_numpy(), k.to_numpy())), "bigint")
-    draws = spark.createDataFrame(draw_counts(quotas, seed), "shard int, source int, first bigint, n bigint").select(
-        "shard", "source", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("draw"))
+    counts = spark.createDataFrame(draw_counts(quotas, seed), "shard int, source int, first bigint, n bigint, before bigint, room bigint")
+    draws = counts.select("*", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("draw"))
+    slot = order(F.col("before") + F.col("draw") - F.col("first"), "room", F.pmod(F.xxhash64(F.lit(seed), "shard"), F.lit(1 << 40)))
     draws = draws.join(sources.select("source", "n_blocks"), "source").withColumn("round", F.expr("draw div n_blocks")).select(
-        "shard", "source", "draw", "round", order(F.col("draw") % F.col("n_blocks"), "n_blocks", F.pmod(
+        "shard", "source", slot.alias("slot"), "round", order(F.col("draw") % F.col("n_blocks"), "n_blocks", F.pmod(
             F.xxhash64(F.lit(seed), "source", "round"), F.lit(1 << 40))).alias("block"))
     last = F.col("begin") + F.col("size") - 1
     held = sized.filter("size > 0").select("source", "begin", "size", F.explode(F.sequence(
         F.expr(f"begin div {BLOCK_WORDS}"), F.floor(last / BLOCK_WORDS))).alias("block"))
     start, end = F.greatest(F.col("block") * BLOCK_WORDS - F.col("begin"), F.lit(0)), F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("begin"), F.col("size"))
     held = held.select("source", "begin", "block", start.alias("start"), (end - start).alias("n_words"))
-    pieces = draws.join(held, ["source", "block"]).withColumnRenamed("draw", "slot")
+    pieces = draws.join(held, ["source", "block"])
     return Mixture(sized, pieces.select("source", "begin", "shard", "slot", "round", "start", "n_words"))
 
 

@@ -55,12 +55,16 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn."""
+    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn, and where they go.
+
+    ``blocks`` names the packed blocks that hold words of the document, as shard:slot in order, comma-joined.
+    """
     mixture = mix_sources(table(spark, sf_dir, "documents").select("doc_id", "text", "source"), (5, 2, 1))
-    taken = mixture.pieces.groupBy("source", "begin").agg(F.sum("n_words").alias("taken"))
+    places = F.transform(F.array_sort(F.collect_list(F.struct("shard", "slot"))), lambda p: F.concat_ws(":", p["shard"], p["slot"]))
+    taken = mixture.pieces.groupBy("source", "begin").agg(F.sum("n_words").alias("taken"), F.array_join(places, ",").alias("blocks"))
     worded = mixture.sized.filter("size > 0").join(taken, ["source", "begin"], "left")
-    return worded.unionByName(mixture.sized.filter("size = 0").withColumn("taken", F.lit(0).cast("bigint"))).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return worded.unionByName(mixture.sized.filter("size = 0"), allowMissingColumns=True).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("blocks", F.lit("")).alias("blocks"))
 
 
 def shuffled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

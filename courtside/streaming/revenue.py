@@ -27,6 +27,12 @@ def month_totals(payments: DataFrame) -> DataFrame:
         F.count("*").alias("transactions"))
 
 
+def store_totals(changed: DataFrame, folder: str, batch: int) -> None:
+    """Write a row a month and method into one file.  The exchange leaves each partition of the state to a task of its own;
+    ``coalesce`` would have one task go through all of them."""
+    changed.repartition(1).write.mode("append").parquet(f"{folder}/totals/batch={batch}")
+
+
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The totals as of the last finished batch; can be read while the stream runs.  A total that a batch changed replaces
     those of earlier batches; a batch that was run again repeats its rows."""
@@ -38,12 +44,9 @@ def current_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_revenue(spark: SparkSession, location: str, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Take in the payments that have arrived since the last run under ``checkpoint`` and return the totals."""
     folder = run_folder(spark, checkpoint, "stream_revenue")
-
-    def write(changed: DataFrame, batch: int) -> None:
-        changed.coalesce(1).write.mode("append").parquet(f"{folder}/totals/batch={batch}")  # a row a month and method
-
     query = (
-        month_totals(stream_table(spark, location, "payments", max_files)).writeStream.outputMode("update").foreachBatch(write)
+        month_totals(stream_table(spark, location, "payments", max_files)).writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch: store_totals(changed, folder, batch))
         .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from courtside.functions.parse import parse_id
@@ -10,7 +11,7 @@ from courtside.operators.billing import _first_numbers
 from courtside.operators.reservations import complete_elapsed
 from courtside.sources.schemas import SCHEMAS
 from courtside.sources.tables import Tables
-from courtside.streaming.revenue import stream_revenue
+from courtside.streaming.revenue import store_totals, stream_revenue
 
 
 def test_ids_end_at_the_last_character(spark):
@@ -51,3 +52,11 @@ def test_late_payments_count_and_a_stopped_stream_goes_on(spark, data_dir, scrat
     got = stream_revenue(spark, f"{scratch}/in", f"{scratch}/progress", max_files=1)
     once = payments.dropDuplicates(["id"])
     assert got.agg(F.sum("transactions"), F.sum("total")).first()[:] == once.agg(F.count("*"), F.sum("amount_paid")).first()[:]
+
+
+def test_each_partition_of_the_revenue_state_has_its_own_task(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    store_totals(spark.range(0, 6, 1, 6).select(task("id").alias("task")), scratch, 0)
+    got = spark.read.parquet(f"{scratch}/totals")
+    assert got.count() == got.select("task").distinct().count() == 6
+    assert len(got.inputFiles()) == 1
